@@ -22,6 +22,29 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "clean_long_cells": ("decoded_records",),
     "build_panel": ("decoded_records",),
     "build_features": ("build_panel",),
+    "archive_payloads": (),
+    "audit_payloads": (),
+    "audit_archive_files": (),
+    "audit_value_tokens": (),
+    "raw_quality_report": (),
+    "conflicting_cells": ("decoded_records",),
+    "entity_name_changes": ("build_panel",),
+    "panel_area_loss": ("build_panel",),
+    "market_share": ("build_panel",),
+    "product_means": ("build_panel",),
+    "year_total": ("build_panel",),
+    "column_profile": ("build_panel",),
+    "feature_profile": ("build_features",),
+    "metadata_catalogue": ("build_panel",),
+    "entity_directory": ("build_panel",),
+    "entity_series": ("build_panel",),
+    "search_entity_names": ("build_panel",),
+    "production_ranking": ("build_panel",),
+    "top_producers": ("production_ranking",),
+    "commercial_overview": ("build_panel", "production_ranking"),
+    "top_growth": ("build_features",),
+    "growth_kpis": ("build_features",),
+    "leaders": ("build_features",),
 }
 
 

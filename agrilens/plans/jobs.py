@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from agrilens.operators import features as feat
 from agrilens.operators import ingest
+from agrilens.operators import panel_queries as pq
 from agrilens.sources import payloads as landed
 from agrilens.sources import tables
 
@@ -75,3 +76,59 @@ def panel_area_loss(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def market_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return feat.market_share(panel(spark, source_dir))
+
+
+def product_means(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pq.product_means(panel(spark, source_dir))
+
+
+def year_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pq.year_total(panel(spark, source_dir), tables.read_crop_codes(spark, source_dir))
+
+
+def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pq.profile_table(panel(spark, source_dir))
+
+
+def feature_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pq.profile_table(features(spark, source_dir))
+
+
+def metadata_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pq.metadata_catalogue(panel(spark, source_dir))
+
+
+def entity_directory(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pq.entity_directory(panel(spark, source_dir))
+
+
+def entity_series(spark: SparkSession, source_dir: str, entity_id: int | None = None, product: str | None = None) -> DataFrame:
+    return pq.entity_series(panel(spark, source_dir), entity_id, product)
+
+
+def search_entity_names(spark: SparkSession, source_dir: str, pattern: str = "Nova", year: int = 2020) -> DataFrame:
+    return pq.search_entity_names(panel(spark, source_dir), pattern, year)
+
+
+def production_ranking(spark: SparkSession, source_dir: str, metric: str = "quantity", product=None, year=None) -> DataFrame:
+    return pq.production_ranking(panel(spark, source_dir), metric, product, year)
+
+
+def top_producers(spark: SparkSession, source_dir: str, k: int = 10, product=None, year=None) -> DataFrame:
+    return pq.top_producers(panel(spark, source_dir), k, product, year)
+
+
+def commercial_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pq.commercial_overview(panel(spark, source_dir))
+
+
+def top_growth(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return pq.top_growth(features(spark, source_dir), k)
+
+
+def growth_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pq.growth_kpis(features(spark, source_dir))
+
+
+def leaders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pq.leaders(features(spark, source_dir))
