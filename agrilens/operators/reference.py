@@ -45,6 +45,21 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "top_growth": ("build_features",),
     "growth_kpis": ("build_features",),
     "leaders": ("build_features",),
+    "robust_scale": ("build_features",),
+    "standard_scale": ("build_features",),
+    "scaling_summary": ("robust_scale", "standard_scale"),
+    "correlation_matrix": ("build_features",),
+    "correlation_by_product": ("build_features",),
+    "risk_inputs": ("build_features",),
+    "risk_score": ("risk_inputs",),
+    "risk_quadrant": ("risk_inputs",),
+    "risk_quadrant_counts": ("risk_inputs",),
+    "risk_filter": ("risk_inputs",),
+    "risk_kpis": ("risk_inputs",),
+    "validate_api_requests": ("build_panel", "build_features"),
+    "answer_series_requests": ("validate_api_requests", "entity_series"),
+    "answer_ranking_requests": ("validate_api_requests",),
+    "answer_metadata_requests": ("metadata_catalogue",),
 }
 
 

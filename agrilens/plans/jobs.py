@@ -9,9 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from agrilens.constants import FEATURE_KEYS, MODEL_FEATURES
+from agrilens.operators import clustering, risk, scaling
+from agrilens.operators import correlation as corr
 from agrilens.operators import features as feat
 from agrilens.operators import ingest
 from agrilens.operators import panel_queries as pq
+from agrilens.operators import requests as reqs
 from agrilens.sources import payloads as landed
 from agrilens.sources import tables
 
@@ -132,3 +136,81 @@ def growth_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def leaders(spark: SparkSession, source_dir: str) -> DataFrame:
     return pq.leaders(features(spark, source_dir))
+
+
+def robust_scale(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scaling.scaled_features(features(spark, source_dir))
+
+
+def approx_robust_scale(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scaling.scaled_features(features(spark, source_dir), approximate=True)
+
+
+def standard_scale(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scaling.standard_scale(features(spark, source_dir).select(*FEATURE_KEYS, *MODEL_FEATURES))
+
+
+def scaling_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scaling.scaling_summary(features(spark, source_dir))
+
+
+def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return corr.correlation_matrix(features(spark, source_dir))
+
+
+def correlation_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    return corr.correlation_by_group(features(spark, source_dir))
+
+
+def kmeans_by_product(spark: SparkSession, source_dir: str, k=4, n_init: int = 10) -> DataFrame:
+    return clustering.kmeans_by_product(robust_scale(spark, source_dir), k=k, n_init=n_init)
+
+
+def k_sweep(spark: SparkSession, source_dir: str, n_init: int = 10) -> DataFrame:
+    return clustering.k_sweep(robust_scale(spark, source_dir), n_init=n_init)
+
+
+def segment_entities(spark: SparkSession, source_dir: str, k=4, n_init: int = 10) -> DataFrame:
+    segments, _ = clustering.segment(features(spark, source_dir), k=k, n_init=n_init)
+    return segments
+
+
+def risk_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk.risk_score(features(spark, source_dir))
+
+
+def risk_quadrant(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk.risk_quadrant(features(spark, source_dir))
+
+
+def risk_quadrant_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk.risk_quadrant_counts(features(spark, source_dir))
+
+
+def risk_filter(spark: SparkSession, source_dir: str, volatility_pct=(0, None), loss_pct=(0, None)) -> DataFrame:
+    return risk.risk_filter(features(spark, source_dir), volatility_pct, loss_pct)
+
+
+def risk_kpis(spark: SparkSession, source_dir: str, volatility_pct=(0, None), loss_pct=(0, None)) -> DataFrame:
+    return risk.risk_kpis(features(spark, source_dir), volatility_pct, loss_pct)
+
+
+def validate_api_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Request statuses; products with segment rows are those with feature rows (every row is segmented)."""
+    p = panel(spark, source_dir)
+    segmented = reqs.segmented_products(feat.build_features(p))
+    return reqs.validate_requests(tables.read_requests(spark, source_dir), p, segmented)
+
+
+def answer_series_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = panel(spark, source_dir)
+    return reqs.answer_series(validate_api_requests(spark, source_dir), p)
+
+
+def answer_ranking_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = panel(spark, source_dir)
+    return reqs.answer_ranking(validate_api_requests(spark, source_dir), p)
+
+
+def answer_metadata_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reqs.answer_metadata(tables.read_requests(spark, source_dir), panel(spark, source_dir))
