@@ -109,3 +109,18 @@ def read_crop_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def read_cluster_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "cluster_names")
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the streaming file source accepts for ``path``.
+
+    The source watches a folder or a glob; a single file becomes a glob that
+    matches exactly that file (its last character written as a class).
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        trimmed = path.rstrip("/")
+        return f"{trimmed[:-1]}[{trimmed[-1]}]"
+    return path
