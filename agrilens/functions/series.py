@@ -67,6 +67,7 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     syy = F.regr_syy(a, b)  # and here over a
     sxy = F.regr_sxy(a, b)
     denominator = F.sqrt(sxx * syy)
-    r = F.when((F.regr_count(a, b) >= 2) & (denominator > 0), sxy / denominator)
-    # rounding error can push |r| a hair past 1
-    return F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))
+    # rounding error can push |r| a hair past 1; clamp inside the branch, since
+    # least/greatest skip NULL and would turn a missing r into a bound
+    clamped = F.greatest(F.least(sxy / denominator, F.lit(1.0)), F.lit(-1.0))
+    return F.when((F.regr_count(a, b) >= 2) & (denominator > 0), clamped)
