@@ -41,6 +41,12 @@ def local_session(cores: int = 8, app: str = "agrilens", memory: str = "8g", ext
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", memory)
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # The raw archive is text that Parquet dictionary-encodes to a few bytes
+        # a row, so a default 128 MB split decodes to tens of millions of rows.
+        # Smaller splits keep each task's partial aggregate in memory; a small
+        # open cost lets one small file split across all local cores.
+        .config("spark.sql.files.maxPartitionBytes", "32m")
+        .config("spark.sql.files.openCostInBytes", "1m")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -93,6 +99,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc.setCheckpointDir(configured or os.path.join(work_root(spark), "checkpoints"))
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a new folder under the work root and read it back.
+
+    Used for a table that later steps read several times (the panel, the
+    features): its whole upstream plan runs once, the lineage is cut, and a
+    lost executor costs a re-read of the written files, not a rebuild from the
+    raw archive.  Reads of the copy still get column pruning and pushed
+    filters.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` for the next join only if it has at most ``max_rows`` rows.
 

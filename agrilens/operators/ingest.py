@@ -15,10 +15,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from decimal import Decimal
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from agrilens.config import small_side
+from agrilens.config import BROADCAST_MAX_ROWS, small_side
 from agrilens.constants import MEASURES, PANEL_COLUMNS, PANEL_KEYS, REQUIRED_KEYS
 from agrilens.functions.cleaning import decode_value, is_plain_number, parse_digits, value_class
 
@@ -27,6 +30,10 @@ log = logging.getLogger(__name__)
 # The variable-code lookup is a fixed table of a handful of rows.
 MAX_VARIABLE_CODES = 1_000
 
+# Positions are BIGINT, hence below 10**19, so file_order * 10**19 + pos orders
+# records exactly as (file, pos) does, in one fixed-width DECIMAL(38, 0).
+POSITION_SPAN = Decimal(10**19)
+
 
 def delivery_of(file: Column) -> Column:
     """Delivery date of an archived file: the second '/'-separated segment of its path."""
@@ -70,15 +77,50 @@ def valid_files(archive: DataFrame) -> DataFrame:
     return present.where(condition).select("file")
 
 
-def decode_records(archive: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def numbered_files(files: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
+    """``files`` with ``_file_order``, their 1-based rank in path order, ready to broadcast.
+
+    Returns None when there are more than ``max_rows`` files: numbering then
+    needs a global sort on one task, and callers order by (file, pos) instead.
+    """
+    cached = files.select("file").persist(StorageLevel.MEMORY_AND_DISK)
+    if cached.count() > max_rows:
+        return None
+    # bounded by max_rows, so the single-partition window is small
+    numbered = cached.select("file", F.row_number().over(Window.orderBy("file")).alias("_file_order"))
+    return F.broadcast(numbered.persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def record_order(file: Column, pos: Column, file_order: Column | None) -> Column:
+    """Ordering key of a record: fixed-width when files are numbered, else the (file, pos) struct.
+
+    A fixed-width key keeps ``min_by`` in a hash aggregate; a struct key makes
+    Spark sort every row of the aggregation instead.
+    """
+    if file_order is None:
+        return F.struct(file.alias("file"), pos.alias("pos"))
+    span = F.lit(POSITION_SPAN).cast("decimal(20,0)")
+    return (file_order.cast("decimal(18,0)") * span + pos.cast("decimal(20,0)")).cast("decimal(38,0)")
+
+
+def decode_records(archive: DataFrame, files: DataFrame | None = None, ordered: bool = False) -> DataFrame:
     """Typed long cells of the valid files, repeats kept (they never change a first value).
 
     Caption records (pos 0) are dropped; seven fields kept; sentinels decoded;
-    codes parsed only when all digits.
+    codes parsed only when all digits.  With ``ordered``, an ``_order`` column
+    ranks records by (file, pos) for picking the earliest value.
     """
     records = archive.where(F.col("pos") > 0)
-    keep = small_side(files if files is not None else valid_files(archive))
-    records = records.join(keep, "file", "left_semi")
+    valid = files if files is not None else valid_files(archive)
+    numbered = numbered_files(valid) if ordered else None
+    if numbered is not None:
+        records = records.join(numbered, "file")
+    else:
+        records = records.join(small_side(valid), "file", "left_semi")
+    extra = []
+    if ordered:
+        file_order = F.col("_file_order") if numbered is not None else None
+        extra.append(record_order(F.col("file"), F.col("pos"), file_order).alias("_order"))
     return records.select(
         "file",
         F.col("pos").cast("bigint").alias("pos"),
@@ -88,6 +130,7 @@ def decode_records(archive: DataFrame, files: DataFrame | None = None) -> DataFr
         parse_digits(F.col("D1N")).alias("year"),
         F.col("D2C").alias("variable_code"),
         decode_value(F.col("V")).alias("value"),
+        *extra,
     )
 
 
@@ -107,9 +150,10 @@ def measure_codes(variable_codes: DataFrame) -> list[tuple[str, str]]:
 def pivot_cells(cells: DataFrame, codes: list[tuple[str, str]]) -> DataFrame:
     """Long cells to panel rows: the earliest non-NULL value by (file, pos) per measure.
 
-    One hash aggregate; ``min_by`` ignores rows whose ordering key is NULL, so
-    each measure only looks at its own variable code.  All five measure columns
-    are always present, NULL where no value exists.
+    One aggregate; ``min_by`` ignores rows whose ordering key is NULL, so each
+    measure only looks at its own variable code.  The key is the cells'
+    ``_order`` column when present (see ``decode_records``), else (file, pos).
+    All five measure columns are always present, NULL where no value exists.
     """
     known = [c for c, _ in codes]
     usable = cells.where(
@@ -119,7 +163,7 @@ def pivot_cells(cells: DataFrame, codes: list[tuple[str, str]]) -> DataFrame:
         & F.col("value").isNotNull()
         & F.col("variable_code").isin(*known)
     )
-    order = F.struct("file", "pos")
+    order = F.col("_order") if "_order" in cells.columns else F.struct("file", "pos")
     by_measure = {name: code for code, name in codes}
     aggs = []
     for name in MEASURES:
@@ -134,7 +178,7 @@ def pivot_cells(cells: DataFrame, codes: list[tuple[str, str]]) -> DataFrame:
 
 def build_panel(archive: DataFrame, variable_codes: DataFrame) -> DataFrame:
     """Panel rows (year, entity, product, five measures) from all valid archived records."""
-    return pivot_cells(decode_records(archive), measure_codes(variable_codes))
+    return pivot_cells(decode_records(archive, ordered=True), measure_codes(variable_codes))
 
 
 def audit_value_tokens(archive: DataFrame) -> DataFrame:

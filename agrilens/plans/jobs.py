@@ -1,14 +1,17 @@
-"""Jobs over a source folder: each takes (spark, source_dir) and returns a lazy DataFrame.
+"""Jobs over a source folder: each takes (spark, source_dir) and returns a DataFrame.
 
 These are the entry points a scheduler or notebook calls.  They read the raw
 tables of the folder and compose the operators; nothing is collected except the
-fixed lookup tables.
+fixed lookup tables.  The panel and the features, which most jobs read more
+than once, are written once to the shared work folder and read back, so the
+raw archive is scanned and pivoted once per job.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from agrilens.config import materialize
 from agrilens.constants import FEATURE_KEYS, MODEL_FEATURES
 from agrilens.operators import clustering, risk, scaling
 from agrilens.operators import correlation as corr
@@ -28,8 +31,9 @@ def raw_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The panel of every valid archived and landed file."""
-    return ingest.build_panel(raw_records(spark, source_dir), tables.read_variable_codes(spark, source_dir))
+    """The panel of every valid archived and landed file, written once and read back."""
+    built = ingest.build_panel(raw_records(spark, source_dir), tables.read_variable_codes(spark, source_dir))
+    return materialize(built, "panel")
 
 
 def archive_panel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -37,9 +41,20 @@ def archive_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.build_panel(tables.read_archive(spark, source_dir), tables.read_variable_codes(spark, source_dir))
 
 
+def features_of(panel_rows: DataFrame) -> DataFrame:
+    """The feature table of a panel, written once and read back."""
+    return materialize(feat.build_features(panel_rows), "features")
+
+
 def features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feature table of the full panel."""
-    return feat.build_features(panel(spark, source_dir))
+    return features_of(panel(spark, source_dir))
+
+
+def panel_and_features(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The panel and its features, each built once."""
+    p = panel(spark, source_dir)
+    return p, features_of(p)
 
 
 def clean_long_cells(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -195,21 +210,25 @@ def risk_kpis(spark: SparkSession, source_dir: str, volatility_pct=(0, None), lo
     return risk.risk_kpis(features(spark, source_dir), volatility_pct, loss_pct)
 
 
-def validate_api_requests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Request statuses; products with segment rows are those with feature rows (every row is segmented)."""
-    p = panel(spark, source_dir)
+def validated_requests(spark: SparkSession, source_dir: str, p: DataFrame) -> DataFrame:
+    """Request statuses against panel ``p``; products with segment rows are those with feature rows."""
     segmented = reqs.segmented_products(feat.build_features(p))
     return reqs.validate_requests(tables.read_requests(spark, source_dir), p, segmented)
 
 
+def validate_api_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Request statuses; products with segment rows are those with feature rows (every row is segmented)."""
+    return validated_requests(spark, source_dir, panel(spark, source_dir))
+
+
 def answer_series_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     p = panel(spark, source_dir)
-    return reqs.answer_series(validate_api_requests(spark, source_dir), p)
+    return reqs.answer_series(validated_requests(spark, source_dir, p), p)
 
 
 def answer_ranking_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     p = panel(spark, source_dir)
-    return reqs.answer_ranking(validate_api_requests(spark, source_dir), p)
+    return reqs.answer_ranking(validated_requests(spark, source_dir, p), p)
 
 
 def answer_metadata_requests(spark: SparkSession, source_dir: str) -> DataFrame:
