@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from agrilens.config import BROADCAST_MAX_ROWS, small_side
 from agrilens.constants import MEASURES, PANEL_COLUMNS, PANEL_KEYS, REQUIRED_KEYS
 from agrilens.functions.cleaning import decode_value, is_plain_number, parse_digits, value_class
+from agrilens.operators.ordering import number_within
 
 log = logging.getLogger(__name__)
 
@@ -77,28 +78,27 @@ def valid_files(archive: DataFrame) -> DataFrame:
     return present.where(condition).select("file")
 
 
-def numbered_files(files: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
-    """``files`` with ``_file_order``, their 1-based rank in path order, ready to broadcast.
+def numbered_files(files: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``files`` with ``_file_order``, their 1-based rank in path order.
 
-    Returns None when there are more than ``max_rows`` files: numbering then
-    needs a global sort on one task, and callers order by (file, pos) instead.
+    Up to ``max_rows`` files are numbered by one small window and broadcast;
+    more are numbered by range partitioning with per-partition offsets, so no
+    task ever sorts the whole file list, and joined back by a shuffle.
     """
     cached = files.select("file").persist(StorageLevel.MEMORY_AND_DISK)
-    if cached.count() > max_rows:
-        return None
-    # bounded by max_rows, so the single-partition window is small
-    numbered = cached.select("file", F.row_number().over(Window.orderBy("file")).alias("_file_order"))
-    return F.broadcast(numbered.persist(StorageLevel.MEMORY_AND_DISK))
+    if cached.count() <= max_rows:
+        # bounded by max_rows, so the single-partition window is small
+        numbered = cached.select("file", F.row_number().over(Window.orderBy("file")).alias("_file_order"))
+        return F.broadcast(numbered.persist(StorageLevel.MEMORY_AND_DISK))
+    return number_within(cached, [], [F.col("file").asc()], name="_file_order")
 
 
-def record_order(file: Column, pos: Column, file_order: Column | None) -> Column:
-    """Ordering key of a record: fixed-width when files are numbered, else the (file, pos) struct.
+def record_order(file_order: Column, pos: Column) -> Column:
+    """Fixed-width ordering key of a record, equal in order to (file, pos).
 
-    A fixed-width key keeps ``min_by`` in a hash aggregate; a struct key makes
-    Spark sort every row of the aggregation instead.
+    A fixed-width key keeps ``min_by`` in a hash aggregate; a (file, pos)
+    struct key would make Spark sort every row of the aggregation instead.
     """
-    if file_order is None:
-        return F.struct(file.alias("file"), pos.alias("pos"))
     span = F.lit(POSITION_SPAN).cast("decimal(20,0)")
     return (file_order.cast("decimal(18,0)") * span + pos.cast("decimal(20,0)")).cast("decimal(38,0)")
 
@@ -112,15 +112,12 @@ def decode_records(archive: DataFrame, files: DataFrame | None = None, ordered:
     """
     records = archive.where(F.col("pos") > 0)
     valid = files if files is not None else valid_files(archive)
-    numbered = numbered_files(valid) if ordered else None
-    if numbered is not None:
-        records = records.join(numbered, "file")
-    else:
-        records = records.join(small_side(valid), "file", "left_semi")
     extra = []
     if ordered:
-        file_order = F.col("_file_order") if numbered is not None else None
-        extra.append(record_order(F.col("file"), F.col("pos"), file_order).alias("_order"))
+        records = records.join(numbered_files(valid), "file")
+        extra.append(record_order(F.col("_file_order"), F.col("pos")).alias("_order"))
+    else:
+        records = records.join(small_side(valid), "file", "left_semi")
     return records.select(
         "file",
         F.col("pos").cast("bigint").alias("pos"),
