@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from agrilens.config import small_side
 from agrilens.constants import FEATURE_KEYS, MODEL_FEATURES
+from agrilens.operators.quantiles import exact_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -26,15 +27,18 @@ def _scale(df: DataFrame, stats: DataFrame, by: list[str], cols, centre: str, sp
     return joined.withColumns(scaled).select(*df.columns)
 
 
-def _robust_stats(df: DataFrame, by: list[str], cols, quartiles) -> DataFrame:
-    aggs = []
+def _robust_stats(df: DataFrame, by: list[str], cols, approximate: bool, accuracy: int) -> DataFrame:
+    if approximate:
+        aggs = []
+        for c in cols:
+            q = F.percentile_approx(F.col(c).cast("double"), QUARTILES, accuracy)
+            aggs += [q[1].alias(f"_centre_{c}"), (q[2] - q[0]).alias(f"_iqr_{c}")]
+        return df.groupBy(*by).agg(*aggs)
+    q = exact_quantiles(df, by, cols, QUARTILES)
+    stats = []
     for c in cols:
-        q = quartiles(F.col(c).cast("double"))
-        aggs += [
-            q[1].alias(f"_centre_{c}"),
-            (q[2] - q[0]).alias(f"_iqr_{c}"),
-        ]
-    return df.groupBy(*by).agg(*aggs)
+        stats += [F.col(f"_q1_{c}").alias(f"_centre_{c}"), (F.col(f"_q2_{c}") - F.col(f"_q0_{c}")).alias(f"_iqr_{c}")]
+    return q.select(*by, *stats)
 
 
 def robust_scale(
@@ -43,22 +47,13 @@ def robust_scale(
     """(x - median) / (Q3 - Q1) per group and column, quartiles linearly interpolated.
 
     The divisor is 1 when the IQR is 0, so the column is centred and kept.
-    NULL stays NULL.  Exact quartiles keep each group's distinct values in the
-    final aggregation task; with ``approximate=True`` a fixed-size sketch
-    (``percentile_approx``, rank error about n / ``accuracy``) is used instead,
-    for groups with very many rows.
+    NULL stays NULL.  Exact quartiles come from ``exact_quantiles``, which
+    never holds a whole group in one task; with ``approximate=True`` a
+    fixed-size sketch (``percentile_approx``, rank error about n /
+    ``accuracy``) is used instead, in one pass.
     """
     by = list(by)
-
-    def exact(c: Column):
-        p = F.percentile(c, QUARTILES)
-        return [p[0], p[1], p[2]]
-
-    def approx(c: Column):
-        p = F.percentile_approx(c, QUARTILES, accuracy)
-        return [p[0], p[1], p[2]]
-
-    stats = _robust_stats(df, by, cols, approx if approximate else exact)
+    stats = _robust_stats(df, by, cols, approximate, accuracy)
     return _scale(df, stats, by, cols, "centre", "iqr")
 
 
@@ -88,8 +83,10 @@ def scaling_summary(features: DataFrame, cols=MODEL_FEATURES, by=("product",)) -
     Deviations are population deviations.
     """
     by = list(by)
-    robust = _long(robust_scale(features, cols, by), cols, by).groupBy(*by, "feature").agg(
-        F.median("value").alias("robust_median"), F.stddev_pop("value").alias("robust_std")
+    robust_long = _long(robust_scale(features, cols, by), cols, by)
+    medians = exact_quantiles(robust_long, [*by, "feature"], ["value"], [0.5], name=lambda c, i: "robust_median")
+    robust = robust_long.groupBy(*by, "feature").agg(F.stddev_pop("value").alias("robust_std")).join(
+        medians, [*by, "feature"], "left"
     )
     standard = _long(standard_scale(features, cols, by), cols, by).groupBy(*by, "feature").agg(
         F.avg("value").alias("standard_mean"), F.stddev_pop("value").alias("standard_std")
