@@ -190,6 +190,20 @@ def segment_entities(spark: SparkSession, source_dir: str, k=4, n_init: int = 10
     return segments
 
 
+def segment_quality(spark: SparkSession, source_dir: str, k=4, n_init: int = 10) -> DataFrame:
+    """Per product: clusters, points, inertia and silhouette of the k-means segmentation.
+
+    Both are measured in the robust-scaled space the segmentation was fitted
+    in, over the rows that received a label.
+    """
+    scaled = materialize(scaling.scaled_features(features(spark, source_dir)), "scaled")
+    labels = clustering.kmeans_by_product(scaled, k=k, n_init=n_init).where("raw_cluster IS NOT NULL")
+    labelled = scaled.join(labels, list(FEATURE_KEYS))
+    cost = clustering.inertia(labelled, label="raw_cluster")
+    sil = clustering.silhouette(labelled, label="raw_cluster")
+    return cost.join(sil, "product", "full").select("product", "clusters", "points", "inertia", "silhouette")
+
+
 def risk_score(spark: SparkSession, source_dir: str) -> DataFrame:
     return risk.risk_score(features(spark, source_dir))
 
