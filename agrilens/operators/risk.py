@@ -131,7 +131,7 @@ def risk_table(segments: DataFrame, names: DataFrame, volatility_pct=(0, None),
     )
     scored = rows.join(_product_stats(rows), "product").withColumn("risk_score", _score())
     kept = scored.where(in_ranges(volatility_pct, loss_pct))
-    lookup = F.broadcast(names.select(F.col("cluster").cast("int").alias("cluster"), "cluster_name"))
+    lookup = small_side(names.select(F.col("cluster").cast("int").alias("cluster"), "cluster_name"))
     named = kept.join(lookup, "cluster", "left")
     numbered = number_within(
         named.select(*FEATURE_KEYS, "mean_quantity", "median_yield", "volatility", "mean_area_loss", "risk_score", "cluster_name"),
