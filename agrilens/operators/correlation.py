@@ -1,8 +1,10 @@
 """Pearson correlation matrices of the features, pooled and per product.
 
-All pairs come from one aggregate pass of co-moment sums (``regr_sxx``,
-``regr_syy``, ``regr_sxy``), which merge partially on every task; the result
-is unpivoted into (feature_a, feature_b, r) rows.
+Every feature row is stacked into one row per unordered feature pair, and one
+grouped aggregate of co-moment sums (``regr_sxx``, ``regr_syy``,
+``regr_sxy``) serves all pairs: the plan stays small however many features
+are compared, and sums merge partially on every task.  Each pair is mirrored
+into (feature_a, feature_b, r) and (feature_b, feature_a, r).
 """
 
 from __future__ import annotations
@@ -14,36 +16,39 @@ from agrilens.constants import CORRELATION_FEATURES
 from agrilens.functions.series import pearson
 
 
-def _pairs(cols):
-    return [(a, b) for a in cols for b in cols]
-
-
 def correlation_by_group(features: DataFrame, cols=CORRELATION_FEATURES, by=("product",)) -> DataFrame:
     """One row per (group, feature_a, feature_b): Pearson r over rows where both are non-NULL.
 
-    r is NULL with fewer than two such rows or a constant side.  Each unordered
-    pair is computed once and mirrored.
+    r is NULL with fewer than two such rows or a constant side.  Each row is
+    stacked into one row per unordered feature pair, so a single small
+    aggregate (three co-moment functions) serves every pair and group, with
+    partial aggregation on every task; each pair is then mirrored.
     """
     by = list(by)
     cols = list(cols)
-    aggs = []
-    index = {}
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            index[(a, b)] = index[(b, a)] = f"_r{len(aggs)}"
-            if a == b:
-                # a column correlates 1 with itself unless it is constant or too short
-                r = F.when((F.count(a) >= 2) & (F.var_pop(a) > 0), F.lit(1.0))
-            else:
-                r = pearson(a, b)
-            aggs.append(r.alias(index[(a, b)]))
-    grouped = features.groupBy(*by).agg(*aggs) if by else features.agg(*aggs)
-    rows = F.array(
+    stacked = F.array(
         *[
-            F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.col(index[(a, b)]).alias("r"))
-            for a, b in _pairs(cols)
+            F.struct(
+                F.lit(a).alias("feature_a"),
+                F.lit(b).alias("feature_b"),
+                F.col(a).cast("double").alias("_x"),
+                F.col(b).cast("double").alias("_y"),
+            )
+            for i, a in enumerate(cols)
+            for b in cols[i:]
         ]
     )
+    long = features.select(*by, F.inline(stacked))
+    grouped = long.groupBy(*by, "feature_a", "feature_b").agg(
+        pearson("_x", "_y").alias("_r"), F.count("_x").alias("_n"), F.var_pop("_x").alias("_v")
+    )
+    a, b = F.col("feature_a"), F.col("feature_b")
+    # a column correlates 1 with itself unless it is constant or too short
+    self_r = F.when((F.col("_n") >= 2) & (F.col("_v") > 0), F.lit(1.0))
+    r = F.when(a == b, self_r).otherwise(F.col("_r"))
+    one = F.struct(a.alias("feature_a"), b.alias("feature_b"), r.alias("r"))
+    mirrored = F.struct(b.alias("feature_a"), a.alias("feature_b"), r.alias("r"))
+    rows = F.when(a == b, F.array(one)).otherwise(F.array(one, mirrored))
     return grouped.select(*by, F.inline(rows))
 
 
