@@ -107,15 +107,16 @@ def decode_records(archive: DataFrame, files: DataFrame | None = None, ordered:
     """Typed long cells of the valid files, repeats kept (they never change a first value).
 
     Caption records (pos 0) are dropped; seven fields kept; sentinels decoded;
-    codes parsed only when all digits.  With ``ordered``, an ``_order`` column
-    ranks records by (file, pos) for picking the earliest value.
+    codes parsed only when all digits.  With ``ordered``, ``_file_order`` (the
+    file's rank in path order) and ``_order`` (ranking records by (file, pos))
+    are added for picking the earliest value.
     """
     records = archive.where(F.col("pos") > 0)
     valid = files if files is not None else valid_files(archive)
     extra = []
     if ordered:
         records = records.join(numbered_files(valid), "file")
-        extra.append(record_order(F.col("_file_order"), F.col("pos")).alias("_order"))
+        extra += ["_file_order", record_order(F.col("_file_order"), F.col("pos")).alias("_order")]
     else:
         records = records.join(small_side(valid), "file", "left_semi")
     return records.select(
@@ -210,31 +211,39 @@ def raw_quality_report(archive: DataFrame) -> DataFrame:
 def conflicting_cells(cells: DataFrame) -> DataFrame:
     """Cells delivered with two or more distinct values, and the value the panel keeps.
 
-    ``cells`` are decoded long cells (repeats allowed).  The kept value is the
-    one at the smallest (file, pos); deliveries counts distinct delivery dates.
+    ``cells`` are decoded long cells of an ordered decode (repeats allowed).
+    The kept value is the one at the smallest (file, pos); deliveries counts
+    distinct delivery dates.  All steps are hash aggregates on fixed-width
+    buffers: one row per (cell, value) with its earliest record, then one per
+    cell; delivery counts are a second aggregate by cell.  Both are keyed by
+    one struct of the cell columns, which matches NULL fields too, so the join
+    reuses their hash partitioning instead of shuffling again.
     """
+    cell = ["product", "entity_id", "entity_name", "year", "variable_code"]
     usable = cells.where(
         F.col("entity_id").isNotNull()
         & F.col("entity_name").isNotNull()
         & F.col("year").isNotNull()
         & F.col("value").isNotNull()
+    ).withColumn("_cell", F.struct(*cell))
+    per_value = usable.groupBy("_cell", "value").agg(
+        F.min("_order").alias("_first"), F.min_by("_file_order", "_order").alias("_file")
     )
-    first = F.min_by(F.struct("value", "file"), F.struct("file", "pos"))
-    grouped = usable.groupBy("product", "entity_id", "entity_name", "year", "variable_code").agg(
-        first.alias("_kept"),
-        F.count_distinct("value").alias("distinct_values"),
-        F.count_distinct(delivery_of(F.col("file"))).alias("deliveries"),
+    conflicts = per_value.groupBy("_cell").agg(
+        F.count(F.lit(1)).cast("bigint").alias("distinct_values"),
+        F.min_by("value", "_first").alias("kept"),
+        F.min_by("_file", "_first").alias("_kept_file"),
+    ).where(F.col("distinct_values") >= 2)
+    deliveries = (
+        usable.select("_cell", delivery_of(F.col("file")).alias("_delivery"))
+        .distinct()
+        .groupBy("_cell")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("deliveries"))
     )
-    return grouped.where(F.col("distinct_values") >= 2).select(
-        "product",
-        "entity_id",
-        "entity_name",
-        "year",
-        "variable_code",
-        F.col("_kept.value").alias("kept"),
-        F.col("_kept.file").alias("kept_file"),
-        F.col("distinct_values").cast("bigint").alias("distinct_values"),
-        F.col("deliveries").cast("bigint").alias("deliveries"),
+    files = usable.select(F.col("_file_order").alias("_kept_file"), F.col("file").alias("kept_file")).distinct()
+    joined = conflicts.join(deliveries, "_cell").join(files, "_kept_file")
+    return joined.select(
+        *[F.col(f"_cell.{c}").alias(c) for c in cell], "kept", "kept_file", "distinct_values", "deliveries"
     )
 
 

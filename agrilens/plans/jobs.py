@@ -82,7 +82,7 @@ def raw_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def conflicting_cells(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ingest.conflicting_cells(ingest.decode_records(raw_records(spark, source_dir)))
+    return ingest.conflicting_cells(ingest.decode_records(raw_records(spark, source_dir), ordered=True))
 
 
 def entity_name_changes(spark: SparkSession, source_dir: str) -> DataFrame:
