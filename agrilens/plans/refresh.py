@@ -122,7 +122,7 @@ def merge_new_deliveries(spark: SparkSession, source_dir: str, out: str) -> list
     audit = landed.audit_payloads(payloads)
     store.write_table(audit, p["audit"], partition_by=None)
     store.write_table(audit.where(F.col("status") != "ok"), p["quarantine"], partition_by=None)
-    ok_files = landed.landed_files(payloads).where(landed.payload_status(landed.landed_files(payloads)) == "ok").select("file", "product")
+    ok_files = spark.read.parquet(p["audit"]).where(F.col("status") == "ok").select("file", "product")
     done = _applied(spark, out)
     if done is not None:
         ok_files = ok_files.join(small_side(done.select("file")), "file", "left_anti")

@@ -1,9 +1,11 @@
 """Landed response files: audit them and explode them into archive records.
 
 A landed file is one row whose ``body`` is the whole JSON text of a response.
-Each distinct file is parsed once: copies are folded by a ``groupBy(file)`` that
-moves only one body per file and map task, and the audit reads the parsed
-array with higher-order functions instead of exploding it.
+Copies of a file are identical rows, so they are folded by a hash aggregate
+keyed by the whole row (partial on every map task, no text in an aggregation
+buffer).  Each distinct file is then parsed once: the audit reads the parsed
+array with higher-order functions, and the status test sits inside the
+generator that explodes the records, so no filter repeats the parse.
 """
 
 from __future__ import annotations
@@ -24,12 +26,7 @@ def landed_files(payloads: DataFrame) -> DataFrame:
 
     ``records`` is NULL when the body is missing or is not a JSON array of objects.
     """
-    per_file = payloads.groupBy("file").agg(
-        F.any_value("product").alias("product"),
-        F.min("landed_at").alias("landed_at"),
-        F.count(F.lit(1)).alias("copies"),
-        F.any_value("body").alias("body"),
-    )
+    per_file = payloads.groupBy("file", "product", "landed_at", "body").agg(F.count(F.lit(1)).alias("copies"))
     return per_file.select(
         "file",
         "product",
@@ -75,8 +72,10 @@ def audit_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _explode_records(files: DataFrame) -> DataFrame:
-    exploded = files.select("file", "product", F.posexplode("records").alias("pos", "record"))
+def _explode_records(files: DataFrame, records: Column | None = None) -> DataFrame:
+    """Archive-layout rows of ``records`` (default: the parsed records); a NULL array gives no rows."""
+    source = F.col("records") if records is None else records
+    exploded = files.select("file", "product", F.posexplode(source).alias("pos", "record"))
     return exploded.select(
         "file",
         F.col("pos").cast("bigint").alias("pos"),
@@ -92,13 +91,15 @@ def archive_payloads(payloads: DataFrame) -> DataFrame:
     as untouched text; an absent key is NULL).  NULL, empty and unparseable
     bodies give no rows; a file that landed twice is archived once.
     """
-    return _explode_records(landed_files(payloads).where(F.col("records").isNotNull()))
+    # an expression, not the bare column, so Spark infers no size/NULL filter that
+    # it would push below the fold and evaluate by parsing every body again
+    return _explode_records(landed_files(payloads), F.when(F.col("records").isNotNull(), F.col("records")))
 
 
 def ok_payload_records(payloads: DataFrame) -> DataFrame:
     """Archive records of the landed files whose audit status is 'ok' only."""
     files = landed_files(payloads)
-    return _explode_records(files.where(payload_status(files) == STATUS_OK))
+    return _explode_records(files, F.when(payload_status(files) == STATUS_OK, F.col("records")))
 
 
 def quarantined_payloads(payloads: DataFrame) -> DataFrame:
