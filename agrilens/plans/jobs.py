@@ -10,6 +10,7 @@ raw archive is scanned and pivoted once per job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from agrilens.config import materialize
 from agrilens.constants import FEATURE_KEYS, MODEL_FEATURES
@@ -225,8 +226,13 @@ def risk_kpis(spark: SparkSession, source_dir: str, volatility_pct=(0, None), lo
 
 
 def validated_requests(spark: SparkSession, source_dir: str, p: DataFrame) -> DataFrame:
-    """Request statuses against panel ``p``; products with segment rows are those with feature rows."""
-    segmented = reqs.segmented_products(feat.build_features(p))
+    """Request statuses against panel ``p``; products with segment rows are those with feature rows.
+
+    Every feature row is segmented, and a product has feature rows exactly when
+    one of its panel rows has all feature keys, so no feature aggregate is needed.
+    """
+    keyed = p.where(F.col("entity_id").isNotNull() & F.col("entity_name").isNotNull() & F.col("product").isNotNull())
+    segmented = reqs.segmented_products(keyed)
     return reqs.validate_requests(tables.read_requests(spark, source_dir), p, segmented)
 
 
