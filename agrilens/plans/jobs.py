@@ -187,7 +187,7 @@ def k_sweep(spark: SparkSession, source_dir: str, n_init: int = 10) -> DataFrame
 
 
 def segment_entities(spark: SparkSession, source_dir: str, k=4, n_init: int = 10) -> DataFrame:
-    segments, _ = clustering.segment(features(spark, source_dir), k=k, n_init=n_init)
+    segments, _ = clustering.segment(features(spark, source_dir), k=k, n_init=n_init, with_silhouette=False)
     return segments
 
 
