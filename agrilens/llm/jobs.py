@@ -11,13 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrilens.llm import chat_format, line_dedup, quality_classifier, quality_rules
+from agrilens.llm import byte_pairs, chat_format, language_id, line_dedup, packing, quality_classifier, quality_rules
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(source_dir, f"{name}.parquet"))
 
 
+def vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
+    """The content of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """A third of the documents, picked by a checksum of their id, that no model may learn from."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
@@ -47,6 +53,29 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learned from those not held out."""
+    documents = table(spark, source_dir, "documents")
+    samples = language_id.language_samples(documents.filter(~held_out()))
+    found = language_id.identify_languages(documents, samples)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode and decode every document; digests of its token ids and of the text that comes back."""
+    return byte_pairs.encode_documents(table(spark, source_dir, "documents"), vocabulary()).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each token piece of each document lies in the training sequences."""
+    return packing.pack_documents(table(spark, source_dir, "documents"), vocabulary())
+
+
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Format plain-text turns (conv_id, turn, role, text) and digest what the output gives back."""
     turns = conversations.select("conv_id", "turn", "role", F.array(chat_format.part("text", F.col("text"))).alias("content"))
