@@ -11,7 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrilens.llm import byte_pairs, chat_format, language_id, line_dedup, packing, quality_classifier, quality_rules
+from agrilens.llm import (
+    byte_pairs,
+    chat_format,
+    language_id,
+    line_dedup,
+    packing,
+    quality_classifier,
+    quality_rules,
+    vector_dedup,
+)
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -76,6 +85,12 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return packing.pack_documents(table(spark, source_dir, "documents"), vocabulary())
 
 
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many near duplicates each vector has, and whether it is the one that stays of its group."""
+    found = vector_dedup.near_duplicate_vectors(table(spark, source_dir, "embeddings"))
+    return found.select("*", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Format plain-text turns (conv_id, turn, role, text) and digest what the output gives back."""
     turns = conversations.select("conv_id", "turn", "role", F.array(chat_format.part("text", F.col("text"))).alias("content"))
