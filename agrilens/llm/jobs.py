@@ -16,6 +16,7 @@ from agrilens.llm import (
     chat_format,
     language_id,
     line_dedup,
+    ngram_join,
     packing,
     quality_classifier,
     quality_rules,
@@ -38,6 +39,11 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
 
 
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return ngram_join.similar_documents(table(spark, source_dir, "documents"), words=4, percent=85)
+
+
 def shared_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many lines each document has and loses to documents that share them, with a digest of the rest."""
     kept = line_dedup.drop_shared_lines(table(spark, source_dir, "documents"))
