@@ -20,6 +20,7 @@ from agrilens.llm import (
     packing,
     quality_classifier,
     quality_rules,
+    substring_dedup,
     vector_dedup,
 )
 
@@ -68,6 +69,17 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each document stands elsewhere too, in strings of 400 bytes, with a digest of the rest."""
+    cleared = substring_dedup.remove_repeated_strings(table(spark, source_dir, "documents"))
+    return cleared.select(
+        "doc_id", "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of every document, learned from those not held out."""
     documents = table(spark, source_dir, "documents")
