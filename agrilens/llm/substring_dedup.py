@@ -154,16 +154,16 @@ def sort_buckets(strings: DataFrame, step: int, kind: type) -> DataFrame:
     return strings.groupBy("bucket").applyInArrow(repeated, "block long, step int, bucket int, bits binary")
 
 
-def remove_repeated_strings(documents: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeated_strings(documents: DataFrame, length: int = 400, whole_characters: bool = False) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts anywhere else.
 
     Texts are taken as UTF-8; strings lie within one text but may repeat in the same one and overlap.
     They are judged on the input: all their places are cleared, the first too.
 
     Returns one row for each row of ``documents`` (doc_id, text; other columns are ignored): doc_id;
-    n_bytes; kept, the remaining bytes; spans, the removed runs as (start, length) in order. Kept
-    bytes may hold parts of a character, where a repeated string begins or ends inside one. A null
-    text is empty. Repeated rows are copies of each other. An empty table gives an empty table.
+    n_bytes; kept, the remaining bytes; spans, the removed runs as (start, length) in order. A repeated
+    string may begin or end inside a character; the rest of that character stays in ``kept`` unless
+    ``whole_characters`` is asked for. A null text is empty. Repeated rows are copies of each other. An empty table gives an empty table.
     """
     named = documents.select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"),
@@ -246,7 +246,8 @@ def remove_repeated_strings(documents: DataFrame, length: int = 400) -> DataFram
             data = value.as_py().encode()
             one = one if i in single else [(0, len(data))] * (len(data) >= length)
             edges = [0, *(e for start, n in one for e in (start, start + n)), len(data)]
-            kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
+            pieces = [data[a:b] for a, b in zip(edges[::2], edges[1::2])]
+            kept.append(b"".join(p.decode("utf-8", "ignore").encode() for p in pieces) if whole_characters else b"".join(pieces))
             removed.append([{"start": start, "length": n} for start, n in one])
             sizes.append(len(data))
         return pa.table({
