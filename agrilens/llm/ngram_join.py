@@ -7,7 +7,9 @@ above the threshold:
 1. Equal sets are found by a fingerprint and take part once.
 2. If two sets are similar, they differ in at most D n-grams, where D follows from their sizes. With
    all n-grams dealt into more than D parts by their hash, at least one part is the same in both.
-   Documents that share such a part form a block; all others are below the bound.
+   Documents that share such a part form a block; all others are below the bound. This stays true
+   if some n-grams are left out of all sets, so the most common ones are: a phrase that very many
+   documents quote would tie them all into one block.
 3. In a block, one row of the product is accumulated at a time over the n-grams' document lists, and
    pairs below the size-derived overlap are discarded. Rows that can't tie further documents
    together are skipped, so a group of near copies costs little more than its size.
@@ -52,6 +54,44 @@ def ngram_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> Iterator[np
             yield grams[:0]
 
 
+class CommonNgrams:
+    """A bounded list of common n-grams that is quick to look up."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = np.sort(hashes)
+        self.leading = np.zeros(1 << 20, bool)
+        self.leading[self.hashes >> np.uint64(44)] = True
+
+    def rare(self, grams: np.ndarray) -> np.ndarray:
+        """Those of the sorted n-grams that aren't on the list."""
+        maybe = np.flatnonzero(self.leading[grams >> np.uint64(44)])
+        if not len(maybe):
+            return grams
+        at = np.minimum(np.searchsorted(self.hashes, grams[maybe]), len(self.hashes) - 1)
+        return np.delete(grams, maybe[self.hashes[at] == grams[maybe]])
+
+
+def common_ngrams(documents: DataFrame, words: int, most: int = 100_000, least: int = 6) -> CommonNgrams:
+    """At most ``most`` of the commonest n-grams of all texts.
+
+    Each batch of documents counts its own and passes on those found ``least`` times. The list only
+    keeps blocks small: results are the same whichever n-grams are on it.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [g for _, offsets, data in text_slices(batch.column(0)) for g in ngram_sets(data, offsets, words)]
+            grams = np.sort(np.concatenate([np.zeros(0, np.uint64), *parts]))
+            edge = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1], [True]])) if len(grams) else np.zeros(1, int)
+            often = np.diff(edge) >= least
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(grams[edge[:-1][often]].view(np.int64)), pa.array(np.diff(edge)[often], pa.int64())], ["ngram", "n"]
+            )
+
+    counts = documents.select("text").mapInArrow(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
+    rows = counts.orderBy(F.desc("n"), "ngram").limit(most).select("ngram").collect()
+    return CommonNgrams(np.array([r[0] for r in rows], np.int64).view(np.uint64))
+
+
 @cache
 def size_classes(percent: int) -> tuple[np.ndarray, list[int]]:
     """For each class of set sizes, its largest size and the most n-grams in which similar sets differ.
@@ -74,23 +114,33 @@ def part_edges(n: int) -> np.ndarray:
     return np.array([(i << 64) // n for i in range(1, n)], np.uint64)
 
 
-def part_signatures(grams: np.ndarray, percent: int) -> np.ndarray:
-    """A fingerprint of each part of a set, for each size class in which it may have a partner."""
-    size = len(grams)
+def part_sums(grams: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """A fingerprint of each part of a set, and whether anything is in it."""
+    edges = np.concatenate([[0], np.searchsorted(grams, part_edges(parts)), [len(grams)]])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams + STEP))])[edges]
+    return sums[1:] - sums[:-1], edges[1:] > edges[:-1]
+
+
+def part_signatures(grams: np.ndarray, percent: int, common: CommonNgrams) -> np.ndarray:
+    """What a set shares with each similar one: signatures of its parts, for every size class with partners.
+
+    Parts hold rare n-grams only, and empty ones have no signature. A set with so few filled parts
+    that a similar one might differ in all of them adds its parts with all n-grams, and if those are
+    too few as well, the empty ones.
+    """
+    size, rare = len(grams), common.rare(grams)
     largest, differing = size_classes(percent)
     own = int(np.searchsorted(largest, size))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams + STEP))])
     out = []
     while own >= 0 and largest[own] * 100 >= percent * size:
         most = differing[own]
         n = most + 1 + (most * 15 // 100 + 3 if most else 0)  # some more, as a few parts stay empty
-        edges = np.concatenate([[0], np.searchsorted(grams, part_edges(n)), [size]])
-        filled = edges[1:] > edges[:-1]
-        if filled.sum() <= most:  # too few parts: equal empty ones have to count too
-            filled[:] = True
-        at = np.flatnonzero(filled)
-        values = sums[edges[1:][at]] - sums[edges[:-1][at]]
-        out.append(mix(values * STEP + mix((at + (own << 44) + 1).astype(np.uint64))))
+        place = mix((np.arange(n) + (own << 44) + 1).astype(np.uint64))
+        sums, filled = part_sums(rare, n)
+        out.append(mix(sums * STEP + place)[filled])
+        if filled.sum() <= most:
+            sums, filled = part_sums(grams, n)
+            out.append(mix(sums * STEP - place)[filled | (filled.sum() <= most)])
         own -= 1
     return np.concatenate(out)
 
@@ -134,11 +184,13 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     that links lead to, itself included. Other columns are ignored. Rows that repeat a doc_id are
     taken as documents of their own with the same number. An empty table gives an empty table.
     """
+    common = documents.sparkSession.sparkContext.broadcast(common_ngrams(documents, words))
+
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, offsets, data in text_slices(batch.column(1)):
                 ids = batch.column(0).slice(first, len(offsets) - 1)
-                yield _summaries(ids, [*ngram_sets(data, offsets, words)], percent)
+                yield _summaries(ids, [*ngram_sets(data, offsets, words)], percent, common.value)
 
     sets = materialize(
         documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
@@ -208,7 +260,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     )
 
 
-def _summaries(ids: pa.Array, sets: list[np.ndarray], percent: int) -> pa.RecordBatch:
+def _summaries(ids: pa.Array, sets: list[np.ndarray], percent: int, common: CommonNgrams) -> pa.RecordBatch:
     """Size, fingerprint and part signatures of each set of a slice.
 
     A signature that an earlier document of the slice has too isn't repeated: ``near`` names that
@@ -220,7 +272,7 @@ def _summaries(ids: pa.Array, sets: list[np.ndarray], percent: int) -> pa.Record
     fresh[np.unique(keys, return_index=True)[1]] = True
     fresh &= sizes > 0
     none = np.zeros(0, np.uint64)
-    signatures = [part_signatures(s, percent) if f else none for s, f in zip(sets, fresh)]
+    signatures = [part_signatures(s, percent, common) if f else none for s, f in zip(sets, fresh)]
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in signatures])
     values = np.concatenate([none, *signatures])
     _, first, back = np.unique(values, return_index=True, return_inverse=True)
