@@ -34,6 +34,9 @@ from agrilens.llm.components import Groups, connected_components
 #: A block holds about so many n-grams; larger ones are multiplied in pieces.
 BLOCK_NGRAMS = 2_000_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Bits of the filter that keeps texts of lone documents from being shuffled. It has a fixed size: with very
+#: many members it lets more of them through.
+FILTER_BITS = 1 << 24
 
 
 def ngram_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> Iterator[np.ndarray]:
@@ -235,7 +238,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
                 )
 
     held = (
-        members.join(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id")
+        members.join(_probable_members(documents, members), "doc_id")
         .select("component", "doc_id", "pieces", "text")
         .mapInArrow(gather, "component long, doc_id long, pieces int, grams binary")
     )
@@ -260,6 +263,26 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     )
 
 
+def _probable_members(documents: DataFrame, members: DataFrame) -> DataFrame:
+    """doc_id and text of all documents in ``members``, and of some others that share a bit with one."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    words = (
+        members.select(place.alias("place")).groupBy(F.floor(F.col("place") / 64).alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")).collect()
+    )
+    held = np.zeros(FILTER_BITS // 64, np.int64)
+    held[[w["word"] for w in words]] = [w["bits"] for w in words]
+    sent = documents.sparkSession.sparkContext.broadcast(held)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(2).to_numpy()
+            yield batch.select(["doc_id", "text"]).filter(pa.array((sent.value[at >> 6] >> (at & 63)) & 1 == 1))
+
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("place", place)
+    return rows.mapInArrow(pick, "doc_id long, text string")
+
+
 def _summaries(ids: pa.Array, sets: list[np.ndarray], percent: int, common: CommonNgrams) -> pa.RecordBatch:
     """Size, fingerprint and part signatures of each set of a slice.
 
