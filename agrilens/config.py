@@ -7,9 +7,10 @@ row count, with a shuffle join beyond it.
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -55,48 +56,53 @@ def local_session(cores: int = 8, app: str = "agrilens", memory: str = "8g", ext
     return spark
 
 
-def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def work_root(spark: SparkSession) -> str:
     """Shared folder for stored tables and streaming progress when no path is given.
 
-    Order: the ``spark.agrilens.workdir`` setting, then ``spark.checkpoint.dir``.
-    Only a local session may fall back to a fresh temporary folder, since there
-    the machine's disk is the shared storage.
+    Order: the ``spark.agrilens.workdir`` setting, ``spark.checkpoint.dir``, then a folder in the
+    session's warehouse. Executors and the driver all see each of these.
     """
-    conf = spark.conf
     for key in (WORKDIR_CONF, "spark.checkpoint.dir"):
-        value = conf.get(key, None)
+        value = spark.conf.get(key, None)
         if value:
             return value.rstrip("/")
-    checkpoint = spark.sparkContext.getCheckpointDir()
-    if checkpoint:
-        return checkpoint.rstrip("/")
-    if is_local(spark):
-        return tempfile.mkdtemp(prefix="agrilens-")
-    raise RuntimeError(
-        f"set {WORKDIR_CONF} or spark.checkpoint.dir to a shared folder (e.g. on HDFS or object storage)"
-    )
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/agrilens-work"
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the work root, one per run."""
-    return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point reliable checkpoints at the cluster's shared folder.
+#: How to give back what was cached or written for later steps: for this process, or inside ``temporary_tables``.
+_everything: list[Callable[[], None]] = []
+_to_release: ContextVar[list[Callable[[], None]]] = ContextVar("to_release", default=_everything)
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one; sets a folder of
-    its own only when nothing is set (local sessions, tests).
-    """
-    sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    sc.setCheckpointDir(configured or os.path.join(work_root(spark), "checkpoints"))
+
+def release(made: list[Callable[[], None]] | None = None) -> None:
+    """Drop cached tables and written intermediates of this process, once no result needs them any more."""
+    made = _everything if made is None else made
+    while made:
+        made.pop()()
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Release at the end what was cached or written inside; for work that is over by then, such as a stream's batch."""
+    made: list[Callable[[], None]] = []
+    token = _to_release.set(made)
+    try:
+        yield
+    finally:
+        _to_release.reset(token)
+        release(made)
+
+
+def hold(df: DataFrame) -> DataFrame:
+    """Cache a table that several steps read, until ``release``."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _to_release.get().append(lambda: cached.unpersist())
+    return cached
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -106,11 +112,17 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     features): its whole upstream plan runs once, the lineage is cut, and a
     lost executor costs a re-read of the written files, not a rebuild from the
     raw archive.  Reads of the copy still get column pruning and pushed
-    filters.
+    filters. The folder stays until ``release``.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, label)
     df.write.parquet(path)
+
+    def remove() -> None:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+    _to_release.get().append(remove)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -121,7 +133,7 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     not an estimate.  A larger table is returned as is and the join shuffles
     both sides; adaptive execution still handles skewed keys there.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = hold(df)
     if cached.count() <= max_rows:
         return F.broadcast(cached)
     return cached

@@ -15,22 +15,14 @@ RAW_KEYS = (
 # Keys a response file must carry (in at least one record) to feed the panel.
 REQUIRED_KEYS = ("V", "D1N", "D2C", "D3C", "D3N", "D4C", "D4N")
 
-# Raw key -> long-cell column.
-FIELD_MAP = {
-    "D3C": "entity_id",
-    "D3N": "entity_name",
-    "D1N": "year",
-    "D2C": "variable_code",
-    "V": "value",
-}
-
 # Value sentinels of the service: a dash is a true zero; these mean "not available".
 ZERO_SENTINEL = "-"
 MISSING_SENTINELS = ("..", "...", "X", "x")
 
-# A plain decimal number: optional minus, digits, optional fraction.
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-DIGITS_PATTERN = r"^[0-9]+$"
+# A plain decimal number: optional minus, digits, optional fraction. \z ends the whole text; $ would
+# also match before a final newline.
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 # The five panel measures, in panel column order.
 MEASURES = ("planted_area", "harvested_area", "quantity", "yield_rate", "output_value")

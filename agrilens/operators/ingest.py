@@ -13,32 +13,25 @@ left-semi join, broadcast only after its row count is checked.
 
 from __future__ import annotations
 
-import logging
-
 from decimal import Decimal
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from agrilens.config import BROADCAST_MAX_ROWS, small_side
+from agrilens.config import BROADCAST_MAX_ROWS, hold, small_side
 from agrilens.constants import MEASURES, PANEL_COLUMNS, PANEL_KEYS, REQUIRED_KEYS
 from agrilens.functions.cleaning import decode_value, is_plain_number, parse_digits, value_class
 from agrilens.operators.ordering import number_within
 
-log = logging.getLogger(__name__)
-
-# The variable-code lookup is a fixed table of a handful of rows.
-MAX_VARIABLE_CODES = 1_000
-
 # Positions are BIGINT, hence below 10**19, so file_order * 10**19 + pos orders
 # records exactly as (file, pos) does, in one fixed-width DECIMAL(38, 0).
 POSITION_SPAN = Decimal(10**19)
 
 
 def delivery_of(file: Column) -> Column:
-    """Delivery date of an archived file: the second '/'-separated segment of its path."""
-    return F.split(file, "/", -1).getItem(1)
+    """Delivery date of an archived file: the second '/'-separated segment of its path, NULL without one."""
+    return F.get(F.split(file, "/", -1), F.lit(1))
 
 
 def audit_archive_files(archive: DataFrame) -> DataFrame:
@@ -47,8 +40,7 @@ def audit_archive_files(archive: DataFrame) -> DataFrame:
     A file whose required key is NULL in every record is 'invalid' and never
     feeds the panel.
     """
-    per_file = archive.groupBy("file").agg(
-        F.any_value("product").alias("product"),
+    per_file = archive.groupBy("file", "product").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("pos").alias("records"),
         F.bool_or(F.col("pos") == 0).alias("has_caption"),
@@ -85,11 +77,11 @@ def numbered_files(files: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     more are numbered by range partitioning with per-partition offsets, so no
     task ever sorts the whole file list, and joined back by a shuffle.
     """
-    cached = files.select("file").persist(StorageLevel.MEMORY_AND_DISK)
+    cached = hold(files.select("file"))
     if cached.count() <= max_rows:
         # bounded by max_rows, so the single-partition window is small
         numbered = cached.select("file", F.row_number().over(Window.orderBy("file")).alias("_file_order"))
-        return F.broadcast(numbered.persist(StorageLevel.MEMORY_AND_DISK))
+        return F.broadcast(hold(numbered))
     return number_within(cached, [], [F.col("file").asc()], name="_file_order")
 
 
@@ -115,7 +107,7 @@ def decode_records(archive: DataFrame, files: DataFrame | None = None, ordered:
     valid = files if files is not None else valid_files(archive)
     extra = []
     if ordered:
-        records = records.join(numbered_files(valid), "file")
+        records = records.join(valid if "_file_order" in valid.columns else numbered_files(valid), "file")
         extra += ["_file_order", record_order(F.col("_file_order"), F.col("pos")).alias("_order")]
     else:
         records = records.join(small_side(valid), "file", "left_semi")
@@ -134,15 +126,25 @@ def decode_records(archive: DataFrame, files: DataFrame | None = None, ordered:
 
 def clean_long_cells(archive: DataFrame) -> DataFrame:
     """One typed long cell per (file, pos) of every valid file; NULLs are kept."""
-    return decode_records(archive).dropDuplicates(["file", "pos"])
+    # Rows with the same (file, pos) are copies; comparing whole rows hashes them, where picking one would sort.
+    return decode_records(archive).distinct()
 
 
 def measure_codes(variable_codes: DataFrame) -> list[tuple[str, str]]:
-    """(variable_code, panel column) pairs of the fixed variable lookup table."""
-    rows = variable_codes.select("variable_code", "column_name").limit(MAX_VARIABLE_CODES + 1).collect()
-    if len(rows) > MAX_VARIABLE_CODES:
-        raise ValueError("variable_codes is a lookup table; it has too many rows")
-    return [(r["variable_code"], r["column_name"]) for r in rows if r["column_name"] in MEASURES]
+    """(variable_code, panel column) pairs of the lookup table, for the columns that the panel has."""
+    rows = variable_codes.where(F.col("column_name").isin(*MEASURES)).select("variable_code", "column_name").distinct()
+    return [(r["variable_code"], r["column_name"]) for r in rows.collect()]
+
+
+def usable_cells(cells: DataFrame, codes: list[tuple[str, str]]) -> DataFrame:
+    """Cells that can feed the panel: all keys and the value are there and the code is mapped."""
+    return cells.where(
+        F.col("entity_id").isNotNull()
+        & F.col("entity_name").isNotNull()
+        & F.col("year").isNotNull()
+        & F.col("value").isNotNull()
+        & F.col("variable_code").isin(*(c for c, _ in codes))
+    )
 
 
 def pivot_cells(cells: DataFrame, codes: list[tuple[str, str]]) -> DataFrame:
@@ -153,14 +155,7 @@ def pivot_cells(cells: DataFrame, codes: list[tuple[str, str]]) -> DataFrame:
     ``_order`` column when present (see ``decode_records``), else (file, pos).
     All five measure columns are always present, NULL where no value exists.
     """
-    known = [c for c, _ in codes]
-    usable = cells.where(
-        F.col("entity_id").isNotNull()
-        & F.col("entity_name").isNotNull()
-        & F.col("year").isNotNull()
-        & F.col("value").isNotNull()
-        & F.col("variable_code").isin(*known)
-    )
+    usable = usable_cells(cells, codes)
     order = F.col("_order") if "_order" in cells.columns else F.struct("file", "pos")
     by_measure = {name: code for code, name in codes}
     aggs = []
@@ -208,42 +203,79 @@ def raw_quality_report(archive: DataFrame) -> DataFrame:
     )
 
 
-def conflicting_cells(cells: DataFrame) -> DataFrame:
+CELL = ["product", "entity_id", "entity_name", "year", "variable_code"]
+
+
+def conflicting_cells(cells: DataFrame, files: DataFrame) -> DataFrame:
     """Cells delivered with two or more distinct values, and the value the panel keeps.
 
-    ``cells`` are decoded long cells of an ordered decode (repeats allowed).
+    ``cells`` are decoded long cells of an ordered decode (repeats allowed) and ``files`` its numbered files.
     The kept value is the one at the smallest (file, pos); deliveries counts
-    distinct delivery dates.  All steps are hash aggregates on fixed-width
-    buffers: one row per (cell, value) with its earliest record, then one per
-    cell; delivery counts are a second aggregate by cell.  Both are keyed by
-    one struct of the cell columns, which matches NULL fields too, so the join
-    reuses their hash partitioning instead of shuffling again.
+    distinct delivery dates.  The cells are read once: a hash aggregate per (cell, value,
+    delivery) with fixed-width buffers shrinks them, and the rest works on its rows.
     """
-    cell = ["product", "entity_id", "entity_name", "year", "variable_code"]
-    usable = cells.where(
-        F.col("entity_id").isNotNull()
-        & F.col("entity_name").isNotNull()
-        & F.col("year").isNotNull()
-        & F.col("value").isNotNull()
-    ).withColumn("_cell", F.struct(*cell))
-    per_value = usable.groupBy("_cell", "value").agg(
+    usable = cells.where(reduce(Column.__and__, [F.col(c).isNotNull() for c in ("entity_id", "entity_name", "year", "value")]))
+    # NULL products and codes are groups like any other; a struct key keeps them together in the joins.
+    per_value = usable.groupBy(F.struct(*CELL).alias("_cell"), "value", delivery_of(F.col("file")).alias("_delivery")).agg(
         F.min("_order").alias("_first"), F.min_by("_file_order", "_order").alias("_file")
     )
-    conflicts = per_value.groupBy("_cell").agg(
-        F.count(F.lit(1)).cast("bigint").alias("distinct_values"),
-        F.min_by("value", "_first").alias("kept"),
-        F.min_by("_file", "_first").alias("_kept_file"),
-    ).where(F.col("distinct_values") >= 2)
-    deliveries = (
-        usable.select("_cell", delivery_of(F.col("file")).alias("_delivery"))
-        .distinct()
-        .groupBy("_cell")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("deliveries"))
+    per_cell = per_value.groupBy("_cell").agg(
+        F.min("value").alias("_low"), F.max("value").alias("_high"),
+        F.min_by("value", "_first").alias("kept"), F.min_by("_file", "_first").alias("_file_order"),
+        F.collect_set("value").alias("_values"), F.collect_set("_delivery").alias("_deliveries"),
+    ).where(F.col("_low") != F.col("_high"))
+    return per_cell.join(files.withColumnRenamed("file", "kept_file"), "_file_order").select(
+        *[F.col(f"_cell.{c}").alias(c) for c in CELL], "kept", "kept_file",
+        F.size("_values").cast("bigint").alias("distinct_values"), F.size("_deliveries").cast("bigint").alias("deliveries"),
     )
-    files = usable.select(F.col("_file_order").alias("_kept_file"), F.col("file").alias("kept_file")).distinct()
-    joined = conflicts.join(deliveries, "_cell").join(files, "_kept_file")
-    return joined.select(
-        *[F.col(f"_cell.{c}").alias(c) for c in cell], "kept", "kept_file", "distinct_values", "deliveries"
+
+
+def delivery_impact(cells: DataFrame, codes: list[tuple[str, str]]) -> DataFrame:
+    """Per delivery and product: cells it brought, how many were new, unchanged or revised, and the ignored quantity.
+
+    ``cells`` are decoded long cells of an ordered decode. A delivery's value for a cell is its first
+    one by (file, pos); a cell's standing value is that of the first delivery, in text order, that has the cell. The
+    panel keeps standing values, so a revision's change in quantity is what it ignores. Files
+    without a delivery in their path are left out.
+    """
+    delivered = usable_cells(cells, codes).withColumn("delivery", delivery_of(F.col("file"))).where(F.col("delivery").isNotNull())
+    values = delivered.groupBy(*CELL, "delivery").agg(F.min_by("value", "_order").alias("value"))
+    # One short list per cell: a delivery appears in it once.
+    history = values.groupBy(*CELL).agg(F.array_sort(F.collect_list(F.struct("delivery", "value"))).alias("history"))
+    changes = history.select(
+        "product", "variable_code", F.col("history")[0]["value"].alias("standing"), F.posexplode("history").alias("turn", "now")
+    ).select("product", "variable_code", "turn", "now.delivery", (F.col("now.value") - F.col("standing")).alias("change"))
+    later, revised = F.col("turn") > 0, (F.col("turn") > 0) & (F.col("change") != 0)
+    quantity = F.col("variable_code").isin(*(code for code, name in codes if name == "quantity"))
+    return changes.groupBy("delivery", "product").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.count_if(~later).alias("added"),
+        F.count_if(later & (F.col("change") == 0)).alias("unchanged"),
+        F.count_if(revised).alias("revised"),
+        F.coalesce(F.sum(F.when(revised & quantity, F.col("change"))), F.lit(0.0)).alias("ignored_quantity"),
+    )
+
+
+def unmapped_codes(archives: list[DataFrame], variable_codes: DataFrame) -> DataFrame:
+    """Variable codes in raw records that no panel column is mapped to, with where and how often they occur.
+
+    Copies of a record within one archive count once. Codes compare exactly, so one with a trailing
+    space is a code of its own; captions differ between extracts and are listed.
+    """
+    known = small_side(variable_codes.select(F.col("variable_code").alias("D2C")).distinct())
+    unknown = [
+        a.where((F.col("pos") > 0) & F.col("D2C").isNotNull())
+        .join(known, "D2C", "left_anti")
+        .select("file", "pos", "product", "D2C", "D2N", decode_value(F.col("V")).isNotNull().alias("has_value"))
+        .distinct()
+        for a in archives
+    ]
+    return reduce(DataFrame.unionByName, unknown).groupBy(F.col("D2C").alias("variable_code")).agg(
+        F.array_sort(F.collect_set("D2N")).alias("captions"),
+        F.array_sort(F.collect_set("product")).alias("products"),
+        F.count_distinct("file").alias("files"),
+        F.count(F.lit(1)).alias("cells"),
+        F.count_if("has_value").alias("with_value"),
     )
 
 
@@ -256,9 +288,3 @@ def entity_name_changes(panel: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("panel_rows"),
     )
     return grouped.where(F.size("names") >= 2)
-
-
-def require_rows(df: DataFrame, what: str) -> None:
-    """Fail when ``df`` has no row: an empty panel must never overwrite a stored one."""
-    if df.isEmpty():
-        raise RuntimeError(f"{what} is empty; nothing was written")

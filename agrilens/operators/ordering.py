@@ -9,11 +9,10 @@ memory per task stay bounded however large a group grows.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from agrilens.config import small_side
+from agrilens.config import hold, small_side
 
 
 def number_within(
@@ -32,11 +31,11 @@ def number_within(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + order
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = ranged.select(
+    tagged = hold(ranged.select(
         "*",
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ))
     stats = tagged.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_mid").alias("_first")
     )

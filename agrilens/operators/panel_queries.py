@@ -207,24 +207,24 @@ def entity_directory(panel: DataFrame) -> DataFrame:
 def commercial_overview(panel: DataFrame) -> DataFrame:
     """Per (product, year): total in millions of tonnes, producing entities and the top producer.
 
-    The leader is a ``min_by`` over a sort key, a partial aggregate; no window.
+    Totals are a hash aggregate; the leader is the first row of a window, which Spark cuts to one row
+    per group and task before the shuffle.
     """
     q = F.col("quantity")
-    order = F.struct(q.isNull(), -q, F.col("entity_id"), F.col("entity_name"))
-    leader = F.min_by(F.struct("entity_id", "entity_name", "quantity"), order)
-    agg = panel.groupBy("product", "year").agg(
+    totals = panel.groupBy("product", "year").agg(
         (F.sum(F.coalesce(q, F.lit(0.0))) / 1e6).alias("total_mt"),
         F.count_if(q > 0).cast("bigint").alias("producers"),
-        leader.alias("_leader"),
     )
-    return agg.select(
+    first = Window.partitionBy("product", "year").orderBy(*ranking_order("quantity"))
+    leaders_by_year = panel.withColumn("_place", F.row_number().over(first)).where(F.col("_place") == 1)
+    return totals.join(leaders_by_year, ["product", "year"]).select(
         "product",
         "year",
         "total_mt",
         "producers",
-        F.col("_leader.entity_id").alias("leader_entity_id"),
-        F.col("_leader.entity_name").alias("leader_entity_name"),
-        F.coalesce(F.col("_leader.quantity"), F.lit(0.0)).alias("leader_quantity"),
+        F.col("entity_id").alias("leader_entity_id"),
+        F.col("entity_name").alias("leader_entity_name"),
+        F.coalesce(q, F.lit(0.0)).alias("leader_quantity"),
     )
 
 

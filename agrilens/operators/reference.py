@@ -1,7 +1,7 @@
 """Reference SQL of the queries, for checking the Spark plans against an independent engine.
 
 Each ``sql/<name>.sql`` file states one result in plain SQL over the source
-tables (``survey_cells``, ``payloads``, ``api_requests``, ``variable_codes``,
+tables (``survey_cells``, ``wide_cells``, ``payloads``, ``api_requests``, ``variable_codes``,
 ``crop_codes``, ``cluster_names``) and over the results it names.  ``DEPENDS``
 lists those upstream results; ``reference_sql`` stacks them as CTEs so the
 text runs as one statement, e.g. in DuckDB with the tables registered as views.
@@ -28,6 +28,8 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "audit_value_tokens": (),
     "raw_quality_report": (),
     "conflicting_cells": ("decoded_records",),
+    "delivery_impact": ("decoded_records",),
+    "unmapped_codes": ("archive_payloads",),
     "entity_name_changes": ("build_panel",),
     "panel_area_loss": ("build_panel",),
     "market_share": ("build_panel",),

@@ -17,7 +17,7 @@ from agrilens.operators.quantiles import exact_quantiles
 QUARTILES = [0.25, 0.5, 0.75]
 
 
-def _scale(df: DataFrame, stats: DataFrame, by: list[str], cols, centre: str, spread: str) -> DataFrame:
+def scale_by(df: DataFrame, stats: DataFrame, by: list[str], cols, centre: str = "centre", spread: str = "iqr") -> DataFrame:
     """Apply (x - centre) / spread per group; a zero spread is replaced by 1."""
     joined = df.join(small_side(stats), by, "left")
     scaled = {}
@@ -27,7 +27,10 @@ def _scale(df: DataFrame, stats: DataFrame, by: list[str], cols, centre: str, sp
     return joined.withColumns(scaled).select(*df.columns)
 
 
-def _robust_stats(df: DataFrame, by: list[str], cols, approximate: bool, accuracy: int) -> DataFrame:
+def robust_stats(
+    df: DataFrame, by: list[str], cols, approximate: bool = False, accuracy: int = 10_000
+) -> DataFrame:
+    """Per group and column: the median (``_centre_``) and the interquartile range (``_iqr_``)."""
     if approximate:
         aggs = []
         for c in cols:
@@ -53,8 +56,8 @@ def robust_scale(
     ``accuracy``) is used instead, in one pass.
     """
     by = list(by)
-    stats = _robust_stats(df, by, cols, approximate, accuracy)
-    return _scale(df, stats, by, cols, "centre", "iqr")
+    stats = robust_stats(df, by, cols, approximate, accuracy)
+    return scale_by(df, stats, by, cols, "centre", "iqr")
 
 
 def standard_scale(df: DataFrame, cols=MODEL_FEATURES, by=("product",)) -> DataFrame:
@@ -64,7 +67,7 @@ def standard_scale(df: DataFrame, cols=MODEL_FEATURES, by=("product",)) -> DataF
     for c in cols:
         aggs += [F.avg(c).alias(f"_mean_{c}"), F.stddev_pop(c).alias(f"_sd_{c}")]
     stats = df.groupBy(*by).agg(*aggs)
-    return _scale(df, stats, by, cols, "mean", "sd")
+    return scale_by(df, stats, by, cols, "mean", "sd")
 
 
 def scaled_features(features: DataFrame, approximate: bool = False) -> DataFrame:

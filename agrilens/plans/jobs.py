@@ -37,11 +37,6 @@ def panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return materialize(built, "panel")
 
 
-def archive_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The panel of the archive alone, before landed files are merged."""
-    return ingest.build_panel(tables.read_archive(spark, source_dir), tables.read_variable_codes(spark, source_dir))
-
-
 def features_of(panel_rows: DataFrame) -> DataFrame:
     """The feature table of a panel, written once and read back."""
     return materialize(feat.build_features(panel_rows), "features")
@@ -83,7 +78,20 @@ def raw_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def conflicting_cells(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ingest.conflicting_cells(ingest.decode_records(raw_records(spark, source_dir), ordered=True))
+    raw = raw_records(spark, source_dir)
+    files = ingest.numbered_files(ingest.valid_files(raw))
+    return ingest.conflicting_cells(ingest.decode_records(raw, files, ordered=True), files)
+
+
+def delivery_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    cells = ingest.decode_records(raw_records(spark, source_dir), ordered=True)
+    return ingest.delivery_impact(cells, ingest.measure_codes(tables.read_variable_codes(spark, source_dir)))
+
+
+def unmapped_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    archives = [tables.read_source(spark, source_dir, name) for name in ("survey_cells", "wide_cells")]
+    archives.append(landed.archive_payloads(tables.read_payloads(spark, source_dir)))
+    return ingest.unmapped_codes(archives, tables.read_variable_codes(spark, source_dir))
 
 
 def entity_name_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,11 +194,6 @@ def k_sweep(spark: SparkSession, source_dir: str, n_init: int = 10) -> DataFrame
     return clustering.k_sweep(robust_scale(spark, source_dir), n_init=n_init)
 
 
-def segment_entities(spark: SparkSession, source_dir: str, k=4, n_init: int = 10) -> DataFrame:
-    segments, _ = clustering.segment(features(spark, source_dir), k=k, n_init=n_init, with_silhouette=False)
-    return segments
-
-
 def segment_quality(spark: SparkSession, source_dir: str, k=4, n_init: int = 10) -> DataFrame:
     """Per product: clusters, points, inertia and silhouette of the k-means segmentation.
 

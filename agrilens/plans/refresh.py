@@ -1,16 +1,15 @@
-"""Multi-stage refresh plans over stored tables: full, resumable, and incremental merge.
+"""Stored panel, features and segments: full refresh, resuming, merging new deliveries.
 
-Layout under an output folder ``out``::
+Layout under an output folder ``out`` (see ``sources.store`` for how a table is kept)::
 
-    out/panel      panel, partitioned by product
-    out/features   features, partitioned by product
-    out/segments   segments (features + cluster), partitioned by product
-    out/archive    raw records appended from landed files, partitioned by product
-    out/applied    landed files already merged (file, product)
-    out/audit      audit of landed files; out/quarantine holds the non-ok ones
+    out/panel       panel rows with the record behind each measure, by product
+    out/features    features, by product
+    out/segments    segments (features and cluster), by product
+    out/archive     raw records of landed files, by product
+    out/audit       every landed file with its status; out/quarantine has those that aren't ok
 
-Each stage reads the stored output of the one before it, which cuts lineage
-before the iterative k-means and lets a stopped run resume per stage.
+Each table remembers which version of its source every product was computed from. Whatever was stopped in
+between, the next run compares versions and redoes what is behind.
 """
 
 from __future__ import annotations
@@ -19,61 +18,124 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from agrilens.config import fresh_folder, small_side
-from agrilens.constants import MEASURES, PANEL_COLUMNS, PANEL_KEYS
+from agrilens.constants import PANEL_COLUMNS
 from agrilens.operators import clustering, ingest
 from agrilens.operators import features as feat
+from agrilens.operators.provenance import TRACED_SCHEMA, merge_traced, traced_panel
 from agrilens.sources import payloads as landed
 from agrilens.sources import store, tables
 
 log = logging.getLogger(__name__)
 
+AUDIT_SCHEMA = T.StructType([
+    T.StructField("file", T.StringType()), T.StructField("product", T.StringType()),
+    T.StructField("landed_at", T.TimestampType()), T.StructField("copies", T.LongType()),
+    T.StructField("records", T.LongType()), T.StructField("status", T.StringType()),
+])
+
 
 def paths(out: str) -> dict[str, str]:
     base = out.rstrip("/")
-    return {name: f"{base}/{name}" for name in ("panel", "features", "segments", "archive", "applied", "audit", "quarantine")}
+    return {name: f"{base}/{name}" for name in ("panel", "features", "segments", "archive", "audit", "quarantine")}
+
+
+def stored_panel(spark: SparkSession, out: str) -> DataFrame:
+    return store.read_table(spark, paths(out)["panel"], store.PANEL_SCHEMA)
+
+
+# --- landed files ----------------------------------------------------------------------
+
+def store_audit(spark: SparkSession, source_dir: str, out: str) -> DataFrame:
+    """Audit every landed file, store the result, and set the files aside that may not feed the panel."""
+    p = paths(out)
+    store.write_table(landed.audit_payloads(tables.read_payloads(spark, source_dir)), p["audit"], partition_by=None)
+    audit = store.read_table(spark, p["audit"], AUDIT_SCHEMA)
+    store.write_table(audit.where(F.col("status") != landed.STATUS_OK), p["quarantine"], partition_by=None)
+    for r in audit.groupBy("status").count().collect():
+        if r["status"] != landed.STATUS_OK:
+            log.warning("%s landed files are %s; see %s", r["count"], r["status"], p["quarantine"])
+    return audit
+
+
+def archive_landed(spark: SparkSession, source_dir: str, out: str) -> DataFrame:
+    """Append the records of all parseable landed files to the archive, each file once; returns the archive."""
+    path = paths(out)["archive"]
+    records = landed.archive_payloads(tables.read_payloads(spark, source_dir))
+    if store.path_exists(spark, path):
+        known = spark.read.schema(tables.ARCHIVE_SCHEMA).parquet(path).select("file").distinct()
+        records = records.join(small_side(known), "file", "left_anti").select(*tables.ARCHIVE_SCHEMA.names)
+    store.append_table(records, path)
+    return spark.read.schema(tables.ARCHIVE_SCHEMA).parquet(path).select(*tables.ARCHIVE_SCHEMA.names)
+
 
+# --- full build ------------------------------------------------------------------------
 
 def build_and_store_panel(spark: SparkSession, source_dir: str, out: str, include_landed: bool = True) -> DataFrame:
-    """Build the panel from every valid raw file and overwrite the stored panel.
+    """Build the panel from every valid raw file and replace the stored one.
 
-    Invalid, empty and missing files are skipped with a warning; an empty
-    panel fails and writes nothing.
+    Invalid, empty and missing files are skipped with a warning. An empty panel is an error and
+    leaves the stored one as it was.
     """
-    archive = tables.read_archive(spark, source_dir)
-    raw = archive
+    raw = tables.read_archive(spark, source_dir)
+    audit = ingest.audit_archive_files(raw).where(F.col("status") != "ok")
+    if skipped := audit.count():
+        log.warning("%s archived files lack a required key and are skipped", skipped)
     if include_landed:
-        payloads = tables.read_payloads(spark, source_dir)
-        audit = landed.audit_payloads(payloads)
-        for r in audit.where(F.col("status") != "ok").select("file", "status").collect():
-            log.warning("skipping landed file %s: %s", r["file"], r["status"])
-        raw = archive.unionByName(landed.ok_payload_records(payloads))
-    panel = ingest.build_panel(raw, tables.read_variable_codes(spark, source_dir))
-    ingest.require_rows(panel, "the panel")
-    store.write_table(panel, paths(out)["panel"])
-    return store.read_table(spark, paths(out)["panel"], store.PANEL_SCHEMA)
+        store_audit(spark, source_dir, out)
+        raw = raw.unionByName(landed.ok_payload_records(tables.read_payloads(spark, source_dir)))
+    panel = traced_panel(raw, ingest.measure_codes(tables.read_variable_codes(spark, source_dir)))
+    parts = store.write_data(panel, paths(out)["panel"])
+    if not parts:
+        raise RuntimeError("the panel is empty; the stored one was left as it was")
+    store.publish(spark, paths(out)["panel"], parts)
+    return stored_panel(spark, out)
+
+
+def _versions(spark: SparkSession, path: str) -> dict[str, str]:
+    current = store.manifest(spark, path)
+    if current is None:
+        raise FileNotFoundError(f"no stored table at {path}")
+    return current.parts
+
+
+def refresh_features(spark: SparkSession, out: str) -> DataFrame:
+    """Recompute the stored features of each product whose panel has changed since; all, if none are stored.
 
+    A product is computed as a whole, because a revised quantity changes every share of its year.
+    A missing panel is an error.
+    """
+    p = paths(out)
+    panel = _versions(spark, p["panel"])
+    done = store.manifest(spark, p["features"]) or store.Manifest()
+    behind = {product: folder for product, folder in panel.items() if done.sources.get(product) != folder}
+    if behind or not done.number:
+        rows = store.read_parts(spark, p["panel"], behind, store.PANEL_SCHEMA)
+        store.publish(spark, p["features"], store.write_data(feat.build_features(rows), p["features"]), behind, whole=False)
+    return store.read_table(spark, p["features"], store.FEATURES_SCHEMA)
 
-def build_and_store_features(spark: SparkSession, out: str, products: list[str] | None = None) -> DataFrame:
-    """Features from the stored panel (a missing panel is an error); all products or only some."""
-    panel = store.read_table(spark, paths(out)["panel"], store.PANEL_SCHEMA)
-    if products is None:
-        store.write_table(feat.build_features(panel), paths(out)["features"])
-    elif products:
-        subset = panel.where(F.col("product").isin(*products))
-        store.write_partitions(feat.build_features(subset), paths(out)["features"])
-    return store.read_table(spark, paths(out)["features"], store.FEATURES_SCHEMA)
+
+def build_and_store_features(spark: SparkSession, out: str) -> DataFrame:
+    """Compute the features of the whole stored panel (a missing panel is an error) and replace the stored ones."""
+    p = paths(out)
+    versions = _versions(spark, p["panel"])
+    panel = store.read_parts(spark, p["panel"], versions, store.PANEL_SCHEMA)
+    store.write_table(feat.build_features(panel), p["features"], sources=versions)
+    return store.read_table(spark, p["features"], store.FEATURES_SCHEMA)
 
 
 def build_and_store_segments(spark: SparkSession, out: str, k=4, n_init: int = 10, seed: int = 42) -> DataFrame:
-    """Segments from the stored features; logs the silhouette of each product."""
-    features = store.read_table(spark, paths(out)["features"], store.FEATURES_SCHEMA)
+    """Segment the stored features, replace the stored segments, and report each product's silhouette."""
+    p = paths(out)
+    versions = _versions(spark, p["features"])
+    features = store.read_parts(spark, p["features"], versions, store.FEATURES_SCHEMA)
     segments, silhouettes = clustering.segment(features, k=k, n_init=n_init, seed=seed)
-    store.write_table(segments, paths(out)["segments"])
+    store.write_table(segments, p["segments"], sources=versions)
     for r in silhouettes.collect():
         log.info("silhouette of %s: %s over %s points", r["product"], r["silhouette"], r["points"])
-    return store.read_table(spark, paths(out)["segments"], store.SEGMENTS_SCHEMA)
+    return store.read_table(spark, p["segments"], store.SEGMENTS_SCHEMA)
 
 
 def full_refresh(spark: SparkSession, source_dir: str, out: str, k=4, n_init: int = 10) -> DataFrame:
@@ -84,84 +146,79 @@ def full_refresh(spark: SparkSession, source_dir: str, out: str, k=4, n_init: in
 
 
 def resume_refresh(spark: SparkSession, source_dir: str, out: str, k=4, n_init: int = 10) -> DataFrame:
-    """Finish a stopped refresh: rebuild a stage only when its table (or an upstream one) is absent."""
+    """Finish a stopped refresh: reuse the stored panel, and redo only what is absent or older than its source."""
     p = paths(out)
-    rebuilt = False
     if not store.is_stored(spark, p["panel"]):
         build_and_store_panel(spark, source_dir, out)
-        rebuilt = True
-    if rebuilt or not store.is_stored(spark, p["features"]):
-        build_and_store_features(spark, out)
-        rebuilt = True
-    if rebuilt or not store.is_stored(spark, p["segments"]):
+    refresh_features(spark, out)
+    segments = store.manifest(spark, p["segments"])
+    if segments is None or segments.sources != _versions(spark, p["features"]):
         return build_and_store_segments(spark, out, k=k, n_init=n_init)
     return store.read_table(spark, p["segments"], store.SEGMENTS_SCHEMA)
 
 
-# --- incremental merge of landed files -------------------------------------------------
-
-def _applied(spark: SparkSession, out: str) -> DataFrame | None:
-    path = paths(out)["applied"]
-    if not store.path_exists(spark, path):
-        return None
-    return spark.read.schema("file string, product string").parquet(path)
+# --- merging new deliveries ------------------------------------------------------------
 
+def merge_records(spark: SparkSession, records: DataFrame, codes: list[tuple[str, str]], out: str) -> list[str]:
+    """Merge archive records into the stored panel; returns the products whose rows changed.
 
-def merge_new_deliveries(spark: SparkSession, source_dir: str, out: str) -> list[str]:
-    """Fold 'ok' landed files not yet applied into the stored panel; returns the products rewritten.
-
-    Every landed file sorts after every archived file, so a landed value only
-    fills a measure that is NULL or adds a key: the merged row is the stored
-    row with its NULL measures filled by the landed pivot.  Only partitions of
-    products that received new files are rewritten, the new records are
-    appended to the raw archive, and a ledger of applied files makes a rerun
-    on the same files a no-op.
+    Only products with new records are read, and only changed ones get a new version, so merging the
+    same files again changes nothing. All changes appear at once.
     """
-    p = paths(out)
-    payloads = tables.read_payloads(spark, source_dir)
-    audit = landed.audit_payloads(payloads)
-    store.write_table(audit, p["audit"], partition_by=None)
-    store.write_table(audit.where(F.col("status") != "ok"), p["quarantine"], partition_by=None)
-    ok_files = spark.read.parquet(p["audit"]).where(F.col("status") == "ok").select("file", "product")
-    done = _applied(spark, out)
-    if done is not None:
-        ok_files = ok_files.join(small_side(done.select("file")), "file", "left_anti")
-    new_files = ok_files.persist()
-    products = sorted({r["product"] for r in new_files.select("product").distinct().collect()})
-    if not products:
-        new_files.unpersist()
+    path = paths(out)["panel"]
+    versions = _versions(spark, path)
+    fresh = store.write_data(traced_panel(records, codes), path)
+    if not fresh:
         return []
-    records = landed.ok_payload_records(payloads).join(small_side(new_files.select("file")), "file", "left_semi")
-    store.append_table(records, p["archive"])
-    fresh = ingest.build_panel(records, tables.read_variable_codes(spark, source_dir))
-    stored = store.read_table(spark, p["panel"], store.PANEL_SCHEMA).where(F.col("product").isin(*products))
-    merged = _fill_panel(stored, fresh)
-    staging = fresh_folder(spark, "panel-merge")
-    store.write_table(merged, staging)
-    store.write_partitions(store.read_table(spark, staging, store.PANEL_SCHEMA), p["panel"])
-    store.append_table(new_files, p["applied"], partition_by=None)
-    new_files.unpersist()
-    return products
-
-
-def _fill_panel(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Stored rows keep every non-NULL measure; NULL measures and absent keys come from ``fresh``."""
-    renamed = fresh.select(*PANEL_KEYS, *[F.col(m).alias(f"_new_{m}") for m in MEASURES])
-    joined = stored.join(renamed, list(PANEL_KEYS), "full")
-    measures = [F.coalesce(F.col(m), F.col(f"_new_{m}")).alias(m) for m in MEASURES]
-    return joined.select(*PANEL_KEYS, *measures).select(*PANEL_COLUMNS)
-
-
-def refresh_features_after_merge(spark: SparkSession, out: str, products: list[str]) -> DataFrame:
-    """Recompute stored features of the products whose panel changed, each product as a whole.
-
-    A revised quantity changes every share of its (product, year), so the
-    unit of recomputation is the product; other products keep their rows.
-    """
-    return build_and_store_features(spark, out, products=products)
+    new = store.read_parts(spark, path, fresh, TRACED_SCHEMA)
+    old = store.read_parts(spark, path, {p: v for p, v in versions.items() if p in fresh}, TRACED_SCHEMA)
+    merged = store.write_data(merge_traced(old, new), path)
+    marked = T.StructType([T.StructField("product", T.StringType()), T.StructField("changed", T.BooleanType())])
+    changed = [
+        part for part, folder in merged.items()
+        if not store.read_parts(spark, path, {part: folder}, marked).where("changed").isEmpty()
+    ]
+    if changed:
+        store.publish(spark, path, {part: merged[part] for part in changed}, whole=False)
+    return sorted(changed)
 
 
-# --- registered jobs over a source folder -------------------------------------------
+def merge_new_deliveries(spark: SparkSession, source_dir: str, out: str) -> list[str]:
+    """Archive the landed files and merge the 'ok' ones into the stored panel; returns the changed products."""
+    store_audit(spark, source_dir, out)
+    archive_landed(spark, source_dir, out)
+    records = landed.ok_payload_records(tables.read_payloads(spark, source_dir))
+    return merge_records(spark, records, ingest.measure_codes(tables.read_variable_codes(spark, source_dir)), out)
+
+
+# --- jobs over a source folder, each into a new output folder ----------------------------
+
+def build_panel_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the panel of all valid raw files."""
+    return build_and_store_panel(spark, source_dir, fresh_folder(spark, "panel")).select(*PANEL_COLUMNS)
+
+
+def build_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the panel, then compute and store the features from it."""
+    out = fresh_folder(spark, "features")
+    build_and_store_panel(spark, source_dir, out)
+    return build_and_store_features(spark, out)
+
+
+def audit_payloads_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audit the landed files, store the audit and quarantine what isn't ok."""
+    return store_audit(spark, source_dir, fresh_folder(spark, "audit"))
+
+
+def archive_payloads_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append the records of the landed files to an archive."""
+    return archive_landed(spark, source_dir, fresh_folder(spark, "archive"))
+
+
+def segment_entities_job(spark: SparkSession, source_dir: str, k=4, n_init: int = 10) -> DataFrame:
+    """Store panel and features, then segment them, store the segments and report their silhouettes."""
+    return full_refresh(spark, source_dir, fresh_folder(spark, "segments"), k=k, n_init=n_init)
+
 
 def full_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh into a fresh folder; returns the stored segments."""
@@ -180,7 +237,7 @@ def merge_new_deliveries_job(spark: SparkSession, source_dir: str) -> DataFrame:
     out = fresh_folder(spark, "merge")
     build_and_store_panel(spark, source_dir, out, include_landed=False)
     merge_new_deliveries(spark, source_dir, out)
-    return store.read_table(spark, paths(out)["panel"], store.PANEL_SCHEMA)
+    return stored_panel(spark, out)
 
 
 def refresh_features_after_merge_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -188,5 +245,5 @@ def refresh_features_after_merge_job(spark: SparkSession, source_dir: str) -> Da
     out = fresh_folder(spark, "merge-features")
     build_and_store_panel(spark, source_dir, out, include_landed=False)
     build_and_store_features(spark, out)
-    changed = merge_new_deliveries(spark, source_dir, out)
-    return refresh_features_after_merge(spark, out, changed)
+    merge_new_deliveries(spark, source_dir, out)
+    return refresh_features(spark, out)

@@ -10,47 +10,57 @@ generator that explodes the records, so no filter repeats the parse.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from agrilens.constants import RAW_KEYS, REQUIRED_KEYS
 
-RECORDS_TYPE = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
+RECORD_TYPE = "map<string,string>"
+#: JSON as the standard has it: by default the parser also takes single quotes.
+STRICT = {"allowSingleQuotes": "false"}
 
 STATUS_OK = "ok"
 
 
+def json_elements(body: Column) -> Column:
+    """The elements of a JSON array as texts; NULL if the whole text isn't exactly one array.
+
+    The parser stops after the first value, so text behind an array would go unseen. Inside another
+    pair of brackets it makes the whole thing invalid or a second array.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<array<string>>", STRICT)
+    return F.when(F.size(wrapped) == 1, F.get(wrapped, F.lit(0)))
+
+
 def landed_files(payloads: DataFrame) -> DataFrame:
-    """One row per distinct landed file, with its copies, first landing and parsed records.
+    """One row per distinct landed file, with its copies, first landing and parsed elements.
 
-    ``records`` is NULL when the body is missing or is not a JSON array of objects.
+    ``elements`` is NULL when the body is missing or isn't a JSON array; ``records`` holds a map for
+    each element that is an object and NULL for any other.
     """
-    per_file = payloads.groupBy("file", "product", "landed_at", "body").agg(F.count(F.lit(1)).alias("copies"))
-    return per_file.select(
-        "file",
-        "product",
-        "landed_at",
-        "copies",
-        F.col("body").isNull().alias("body_missing"),
-        F.from_json("body", RECORDS_TYPE).alias("records"),
+    per_file = payloads.groupBy("file", "product", "body").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("landed_at").alias("landed_at")
+    )
+    parsed = per_file.select(
+        "file", "product", "landed_at", "copies",
+        F.col("body").isNull().alias("body_missing"), json_elements(F.col("body")).alias("elements"),
     )
+    return parsed.withColumn("records", F.transform("elements", lambda e: F.from_json(e, RECORD_TYPE, STRICT)))
 
 
 def _has_key(key: str) -> Column:
-    return F.exists("records", lambda m: F.map_contains_key(m, F.lit(key)))
+    return F.exists("records", lambda m: F.coalesce(F.map_contains_key(m, F.lit(key)), F.lit(False)))
 
 
-def payload_status(files: DataFrame) -> Column:
-    """First rule that applies: missing, malformed, empty, invalid, else ok."""
-    all_keys = None
-    for key in REQUIRED_KEYS:
-        all_keys = _has_key(key) if all_keys is None else (all_keys & _has_key(key))
+def payload_status() -> Column:
+    """First rule that applies to a landed file: missing, malformed, empty, invalid, else ok."""
     return (
         F.when(F.col("body_missing"), F.lit("missing"))
-        .when(F.col("records").isNull(), F.lit("malformed"))
-        .when(F.size("records") == 0, F.lit("empty"))
-        .when(~all_keys, F.lit("invalid"))
+        .when(F.col("elements").isNull(), F.lit("malformed"))
+        .when(F.size("elements") == 0, F.lit("empty"))
+        .when(~reduce(Column.__and__, map(_has_key, REQUIRED_KEYS)), F.lit("invalid"))
         .otherwise(F.lit(STATUS_OK))
     )
 
@@ -61,21 +71,19 @@ def audit_payloads(payloads: DataFrame) -> DataFrame:
     Only 'ok' files may feed the panel; the rest are reported instead of
     aborting the run.
     """
-    files = landed_files(payloads)
-    return files.select(
+    return landed_files(payloads).select(
         "file",
         "product",
         "landed_at",
         F.col("copies").cast("bigint").alias("copies"),
-        F.coalesce(F.size("records"), F.lit(0)).cast("bigint").alias("records"),
-        payload_status(files).alias("status"),
+        F.coalesce(F.size("elements"), F.lit(0)).cast("bigint").alias("records"),
+        payload_status().alias("status"),
     )
 
 
-def _explode_records(files: DataFrame, records: Column | None = None) -> DataFrame:
-    """Archive-layout rows of ``records`` (default: the parsed records); a NULL array gives no rows."""
-    source = F.col("records") if records is None else records
-    exploded = files.select("file", "product", F.posexplode(source).alias("pos", "record"))
+def _explode_records(files: DataFrame, records: Column) -> DataFrame:
+    """Archive-layout rows of ``records``; a NULL array gives no rows."""
+    exploded = files.select("file", "product", F.posexplode(records).alias("pos", "record"))
     return exploded.select(
         "file",
         F.col("pos").cast("bigint").alias("pos"),
@@ -85,23 +93,17 @@ def _explode_records(files: DataFrame, records: Column | None = None) -> DataFra
 
 
 def archive_payloads(payloads: DataFrame) -> DataFrame:
-    """Explode every parseable landed file into archive records, caption record included.
+    """Explode every landed JSON array of objects into archive records, caption record included.
 
     Output has the raw-archive layout (file, pos, product and the 13 raw keys
-    as untouched text; an absent key is NULL).  NULL, empty and unparseable
-    bodies give no rows; a file that landed twice is archived once.
+    as untouched text; an absent key is NULL). All other bodies give no rows; a
+    file that landed twice is archived once.
     """
-    # an expression, not the bare column, so Spark infers no size/NULL filter that
-    # it would push below the fold and evaluate by parsing every body again
-    return _explode_records(landed_files(payloads), F.when(F.col("records").isNotNull(), F.col("records")))
+    objects = F.forall("records", lambda m: m.isNotNull())
+    # The test sits in the generator's argument: as a filter, Spark would repeat the parse for it.
+    return _explode_records(landed_files(payloads), F.when(objects, F.col("records")))
 
 
 def ok_payload_records(payloads: DataFrame) -> DataFrame:
     """Archive records of the landed files whose audit status is 'ok' only."""
-    files = landed_files(payloads)
-    return _explode_records(files, F.when(payload_status(files) == STATUS_OK, F.col("records")))
-
-
-def quarantined_payloads(payloads: DataFrame) -> DataFrame:
-    """Audit rows of files that may not feed the panel."""
-    return audit_payloads(payloads).where(F.col("status") != STATUS_OK)
+    return _explode_records(landed_files(payloads), F.when(payload_status() == STATUS_OK, F.col("records")))

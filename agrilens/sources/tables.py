@@ -1,7 +1,7 @@
 """Read the source tables of a crop-statistics folder with explicit schemas.
 
 A source folder holds one Parquet dataset per table: ``survey_cells`` (the raw
-archive), ``payloads`` (newly landed response files), ``api_requests``, and the
+archive), ``wide_cells`` (raw records of extracts with every variable), ``payloads`` (newly landed response files), ``api_requests``, and the
 fixed lookups ``variable_codes``, ``crop_codes`` and ``cluster_names``.
 """
 
@@ -70,6 +70,7 @@ CLUSTER_NAMES_SCHEMA = T.StructType(
 
 SCHEMAS = {
     "survey_cells": ARCHIVE_SCHEMA,
+    "wide_cells": ARCHIVE_SCHEMA,
     "payloads": PAYLOAD_SCHEMA,
     "api_requests": REQUEST_SCHEMA,
     "variable_codes": VARIABLE_CODES_SCHEMA,

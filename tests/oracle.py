@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-SOURCE_TABLES = ("survey_cells", "payloads", "api_requests", "variable_codes", "crop_codes", "cluster_names")
+SOURCE_TABLES = ("survey_cells", "wide_cells", "payloads", "api_requests", "variable_codes", "crop_codes", "cluster_names")
 
 
 def data_dir(sf: str) -> str:
