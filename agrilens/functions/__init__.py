@@ -4,7 +4,6 @@ from agrilens.functions.cleaning import (
     clean_argument,
     decode_value,
     is_plain_number,
-    nan_to_null,
     parse_digits,
     strip_text,
     value_class,
@@ -16,7 +15,6 @@ __all__ = [
     "clean_argument",
     "decode_value",
     "is_plain_number",
-    "nan_to_null",
     "parse_digits",
     "pearson",
     "relative_slope",

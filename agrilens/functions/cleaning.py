@@ -56,8 +56,3 @@ def clean_argument(text: Column) -> Column:
 def strip_text(text: Column) -> Column:
     """Strip surrounding white space (spaces, tabs, newlines) without changing case."""
     return F.regexp_replace(text, r"^\s+|\s+$", "")
-
-
-def nan_to_null(c: Column) -> Column:
-    """NaN to NULL, so aggregates skip it as they skip missing values."""
-    return F.nanvl(c, F.lit(None).cast("double"))

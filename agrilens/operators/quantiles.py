@@ -12,7 +12,9 @@ group, however large.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agrilens.config import small_side
@@ -42,6 +44,14 @@ def _aggregate_path(df: DataFrame, by: list[str], cols, probs, name) -> DataFram
     return df.groupBy(*by).agg(*aggs)
 
 
+def _join_groups(left: DataFrame, right: DataFrame, keys: list[str], how: str, also: Column | None = None) -> DataFrame:
+    """Join on group keys, where NULL is a group like any other; the right side's copies of shared columns go."""
+    shared = [c for c in right.columns if c in left.columns]
+    right = right.withColumnsRenamed({c: f"_right_{c}" for c in shared})
+    same = [F.col(c).eqNullSafe(F.col(f"_right_{c}")) for c in keys] + ([] if also is None else [also])
+    return left.join(right, reduce(Column.__and__, same), how).drop(*(f"_right_{c}" for c in shared))
+
+
 def _distributed_path(df: DataFrame, by: list[str], cols, probs, name) -> DataFrame:
     keys = [*by, "_feature"]
     long = _long(df, by, cols)
@@ -62,7 +72,7 @@ def _distributed_path(df: DataFrame, by: list[str], cols, probs, name) -> DataFr
         F.struct(F.lit("hi").alias("_end"), F.col("_hi").alias("_pos")),
     )
     ends = wanted.select(*keys, "_q", "_frac", F.inline(both_ends))
-    picked = numbered.join(small_side(ends), [*keys, "_pos"])
+    picked = _join_groups(numbered, small_side(ends), keys, "inner", F.col("_pos") == F.col("_right__pos"))
     per_q = picked.groupBy(*keys, "_q").agg(
         F.max(F.when(F.col("_end") == "lo", F.col("_value"))).alias("_lo_v"),
         F.max(F.when(F.col("_end") == "hi", F.col("_value"))).alias("_hi_v"),
@@ -75,7 +85,7 @@ def _distributed_path(df: DataFrame, by: list[str], cols, probs, name) -> DataFr
         for c in cols for i in range(len(probs))
     ]
     groups = df.select(*by).distinct()
-    return groups.join(cells.groupBy(*by).agg(*aggs), by, "left") if by else cells.agg(*aggs)
+    return _join_groups(groups, cells.groupBy(*by).agg(*aggs), by, "left") if by else cells.agg(*aggs)
 
 
 def exact_quantiles(df: DataFrame, by, cols, probs, name=None, max_group_values: int = MAX_GROUP_VALUES) -> DataFrame:

@@ -17,10 +17,11 @@ def test_paths_agree_with_ties_nulls_and_tiny_groups(spark):
     rows = [("a", float(v), None if v % 5 == 0 else float(v % 3)) for v in range(1, 42)]
     rows += [("b", 7.0, None), ("b", 7.0, None), ("b", 7.0, 1.0)]  # ties, one value in y
     rows += [("c", None, None)]  # a group with no values
+    rows += [(None, 1.0, 2.0), (None, 4.0, None)]  # a group without a name
     df = spark.createDataFrame(rows, "g string, x double, y double")
     one_pass = _rows(exact_quantiles(df, ["g"], ["x", "y"], PROBS), ["g"])
     spread = _rows(exact_quantiles(df, ["g"], ["x", "y"], PROBS, max_group_values=0), ["g"])
-    assert set(one_pass) == set(spread) == {("a",), ("b",), ("c",)}
+    assert set(one_pass) == set(spread) == {("a",), ("b",), ("c",), (None,)}
     for key, expected in one_pass.items():
         for col, value in expected.items():
             if col == "g":
