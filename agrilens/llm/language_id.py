@@ -22,11 +22,12 @@ UNKNOWN = "und"
 BLOCK_BYTES = 8192
 
 
-def language_samples(documents: DataFrame, per_language: int = 64, sample_bytes: int = 1024) -> dict[str, bytes]:
-    """Dictionary content for each non-null ``lang``: the starts of ``per_language`` documents.
+def language_samples(documents: DataFrame, per_language: int = 256, sample_bytes: int = 256) -> dict[str, bytes]:
+    """Dictionary content for each non-null ``lang``, the commonest language first: the starts of some documents.
 
     This is the only sample taken: ``per_language`` times ``sample_bytes`` characters for a
-    language, from the documents (doc_id, text, lang) with the least hashes of their ids.
+    language, from the documents (doc_id, text, lang) with the least hashes of their ids. Many short samples
+    are better than few long ones, as a copy of a sampled text would look like its language.
     """
     known = documents.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -38,7 +39,9 @@ def language_samples(documents: DataFrame, per_language: int = 64, sample_bytes:
         .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "text"))), lambda s: s["text"]), "\n"))
         .collect()
     )
-    return {lang: text.lower().encode() for lang, text in sorted(rows)}
+    texts = dict(map(tuple, rows))
+    common = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").select("lang").collect()
+    return {r["lang"]: texts[r["lang"]].lower().encode() for r in common}
 
 
 def identify_languages(documents: DataFrame, samples: dict[str, bytes], min_margin: float = 0.02, level: int = 6) -> DataFrame:
@@ -48,9 +51,9 @@ def identify_languages(documents: DataFrame, samples: dict[str, bytes], min_marg
     text; other columns are ignored). ``score`` is the share by which the best language's size
     lies below the second best's, from 0 to 1; below ``min_margin`` the answer is rejected. A text
     that is null or has no letter is ``und`` with score 0, and so is every text if there are no
-    samples. Equal sizes go to the language that sorts first.
+    samples. Equal sizes go to the language that comes first in ``samples``.
     """
-    names = sorted(samples)
+    names = [*samples]
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dictionaries = [
