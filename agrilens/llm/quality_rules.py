@@ -21,8 +21,8 @@ MAX_REPEAT_PERCENT = 20
 #: groups of very even documents from failing small deviations.
 MEASURES: dict[str, tuple[str, float]] = {
     "symbols_per_char": ("n_symbols / word_chars", 0.01),
-    "chars_per_word": ("word_chars / n_words", 0.5),
-    "upper_share": ("n_upper / word_chars", 0.03),
+    "chars_per_word": ("word_chars / n_words", 1.0),
+    "upper_share": ("n_upper / word_chars", 0.05),
     "repeated_line_share": ("n_dup_lines / n_lines", 0.15),
 }
 
