@@ -61,13 +61,15 @@ def audit_archive_files(archive: DataFrame) -> DataFrame:
     )
 
 
-def valid_files(archive: DataFrame) -> DataFrame:
-    """Files of the archive that may feed the panel (every required key present somewhere)."""
+def file_validity(archive: DataFrame) -> DataFrame:
+    """Each file of the archive and whether it may feed the panel: every required key is there in some record."""
     present = archive.groupBy("file").agg(*[F.count(k).alias(k) for k in REQUIRED_KEYS])
-    condition = None
-    for k in REQUIRED_KEYS:
-        condition = (F.col(k) > 0) if condition is None else condition & (F.col(k) > 0)
-    return present.where(condition).select("file")
+    return present.select("file", reduce(Column.__and__, [F.col(k) > 0 for k in REQUIRED_KEYS]).alias("valid"))
+
+
+def valid_files(archive: DataFrame) -> DataFrame:
+    """Files of the archive that may feed the panel."""
+    return file_validity(archive).where("valid").select("file")
 
 
 def numbered_files(files: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

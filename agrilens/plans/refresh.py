@@ -80,8 +80,7 @@ def build_and_store_panel(spark: SparkSession, source_dir: str, out: str, includ
     leaves the stored one as it was.
     """
     raw = tables.read_archive(spark, source_dir)
-    audit = ingest.audit_archive_files(raw).where(F.col("status") != "ok")
-    if skipped := audit.count():
+    if skipped := ingest.file_validity(raw).where("not valid").count():
         log.warning("%s archived files lack a required key and are skipped", skipped)
     if include_landed:
         store_audit(spark, source_dir, out)
