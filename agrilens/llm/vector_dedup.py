@@ -106,7 +106,8 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, block:
         .agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     )
     distinct = materialize(
-        keyed.drop(*key).join(classes.drop(*key), F.col("vec_id") == F.col("first_id")).select("vec_id", "copies", "embedding"),
+        keyed.join(classes, key).filter(F.col("vec_id") == F.col("first_id")).dropDuplicates(key)
+        .select("vec_id", "copies", "embedding"),
         "distinct-vectors",
     )
     n, size = distinct.agg(F.count(F.lit(1)), F.max(F.size("embedding"))).first()
