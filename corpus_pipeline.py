@@ -2,6 +2,9 @@
 
 Every stage takes (spark, documents, source folder). All but the last return documents with the
 same columns, so stages can be left out or put in another order.
+
+Documents need a doc_id; rows without one leave at the first stage. Rows that repeat a doc_id count as copies of one
+document and get the same new text. Null texts are empty, and a table without documents passes through.
 """
 
 from __future__ import annotations
@@ -18,9 +21,10 @@ MIN_QUALITY = 0.5
 
 
 def with_texts(documents: DataFrame, texts: DataFrame) -> DataFrame:
-    """The same documents with new texts (doc_id, new_text) and their new lengths."""
-    joined = documents.join(texts.withColumnRenamed("doc_id", "__id"), F.col("doc_id") == F.col("__id"))
-    changed = {"text": F.col("new_text"), "n_chars": F.char_length("new_text").cast("long")}
+    """The same documents with new texts (doc_id, text) and their new lengths."""
+    texts = texts.dropDuplicates(["doc_id"]).toDF("__id", "__text")
+    joined = documents.join(texts, F.col("doc_id") == F.col("__id"))
+    changed = {"text": F.col("__text"), "n_chars": F.char_length("__text").cast("long")}
     return joined.select(*(changed[c].alias(c) if c in changed else F.col(c) for c in documents.columns))
 
 
@@ -38,7 +42,7 @@ def drop_low_quality(spark: SparkSession, documents: DataFrame, source_dir: str)
 def drop_shared_lines(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
     """Take long lines out of all but one of the documents that share them."""
     kept = line_dedup.drop_shared_lines(documents)
-    return with_texts(documents, kept.select("doc_id", F.col("text").alias("new_text")))
+    return with_texts(documents, kept.select("doc_id", "text"))
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
@@ -50,7 +54,7 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, source_dir:
 def drop_repeated_strings(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
     """Cut out long passages that stand in other places too."""
     cleared = substring_dedup.remove_repeated_strings(documents, whole_characters=True)
-    return with_texts(documents, cleared.select("doc_id", F.col("kept").cast("string").alias("new_text")))
+    return with_texts(documents, cleared.select("doc_id", F.col("kept").cast("string")))
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:

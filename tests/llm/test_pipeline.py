@@ -1,6 +1,7 @@
 """The corpus pipeline on a small folder: each stage's decisions take effect."""
 
 import corpus_pipeline
+from llm.plain import ODD_TEXTS
 
 
 def test_stages_hand_documents_on(spark, small_dir):
@@ -15,3 +16,20 @@ def test_stages_hand_documents_on(spark, small_dir):
     packed = corpus_pipeline.pack_sequences(spark, documents, small_dir)
     assert packed.select("doc_id").distinct().count() == documents.count()
     assert packed.groupBy("sequence_id").sum("length").filter("`sum(length)` > 2048").isEmpty()
+
+
+def test_odd_documents_pass_every_stage(spark, small_dir):
+    """Made-up documents: odd texts, repeated and missing ids, and columns that operators use names of."""
+    long = " ".join(f"word{i % 97} of{i % 89}" for i in range(400))
+    rows = [(i, t, None, i) for i, t in enumerate(ODD_TEXTS + [long, long + " end"])] + [(3, "again", "x", 1), (None, long, "x", 1)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, component_id string, new_text long")
+    for name, stage in corpus_pipeline.STAGES:
+        if name == "quality classifier":  # it may well reject such texts; the others have to take them
+            assert stage(spark, documents, small_dir).columns == documents.columns
+        elif stage is not corpus_pipeline.pack_sequences:
+            kept = stage(spark, documents, small_dir)
+            assert kept.columns == documents.columns and kept.count() <= len(rows) - 1, name
+            assert stage(spark, documents.limit(0), small_dir).count() == 0, name
+        else:
+            packed = stage(spark, documents.where("doc_id is not null"), small_dir)
+            assert packed.select("doc_id").distinct().count() == len(rows) - 2
