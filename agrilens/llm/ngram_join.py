@@ -32,7 +32,9 @@ from agrilens.llm.byte_text import LOWER, mix, powers, span_hashes, text_slices,
 from agrilens.llm.components import Groups, connected_components
 
 #: A block holds about so many n-grams; larger ones are multiplied in pieces.
-BLOCK_NGRAMS = 2_000_000
+BLOCK_NGRAMS = 1_000_000
+#: How often large blocks are dealt again, each time without the n-grams that are common in them.
+FINER_ROUNDS = 3
 STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Bits of the filter that keeps texts of lone documents from being shuffled. It has a fixed size: with very
 #: many members it lets more of them through.
@@ -74,21 +76,32 @@ class CommonNgrams:
         return np.delete(grams, maybe[self.hashes[at] == grams[maybe]])
 
 
-def common_ngrams(documents: DataFrame, words: int, most: int = 100_000, least: int = 6) -> CommonNgrams:
+def common_ngrams(documents: DataFrame, words: int, most: int = 100_000, least: int = 3) -> CommonNgrams:
     """At most ``most`` of the commonest n-grams of all texts.
 
-    Each batch of documents counts its own and passes on those found ``least`` times. The list only
+    Each run of documents counts its own and passes on those found ``least`` times. The list only
     keeps blocks small: results are the same whichever n-grams are on it.
     """
+    def often(sets: list[np.ndarray]) -> pa.RecordBatch:
+        grams = np.sort(np.concatenate(sets))
+        edge = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1], [True]]))
+        some = np.flatnonzero(np.diff(edge) >= least)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(grams[edge[some]].view(np.int64)), pa.array(edge[some + 1] - edge[some], pa.int64())], ["ngram", "n"]
+        )
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, held = [], 0
         for batch in batches:
-            parts = [g for _, offsets, data in text_slices(batch.column(0)) for g in ngram_sets(data, offsets, words)]
-            grams = np.sort(np.concatenate([np.zeros(0, np.uint64), *parts]))
-            edge = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1], [True]])) if len(grams) else np.zeros(1, int)
-            often = np.diff(edge) >= least
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(grams[edge[:-1][often]].view(np.int64)), pa.array(np.diff(edge)[often], pa.int64())], ["ngram", "n"]
-            )
+            for _, offsets, data in text_slices(batch.column(0)):
+                for grams in ngram_sets(data, offsets, words):
+                    sets.append(grams)
+                    held += len(grams)
+                if held > BLOCK_NGRAMS:
+                    yield often(sets)
+                    sets, held = [], 0
+        if held:
+            yield often(sets)
 
     counts = documents.select("text").mapInArrow(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
     rows = counts.orderBy(F.desc("n"), "ngram").limit(most).select("ngram").collect()
@@ -187,6 +200,49 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     that links lead to, itself included. Other columns are ignored. Rows that repeat a doc_id are
     taken as documents of their own with the same number. An empty table gives an empty table.
     """
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    sets = summarised(documents, words, percent)
+    classes = materialize(
+        sets.filter("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first_id")), "ngram-classes"
+    )
+    members, large = _members(sets, classes)
+    for _ in range(FINER_ROUNDS):
+        # What is common in a large block may be rare elsewhere. Without it, the block falls apart.
+        if large.isEmpty():
+            break
+        texts = materialize(_probable_members(documents, large).join(large.select("doc_id"), "doc_id", "left_semi"), "large-blocks")
+        finer, large = _members(summarised(texts, words, percent), classes)
+        members = members.unionByName(finer)
+    members = members.unionByName(large)
+
+    # A block of several pieces is multiplied piece by piece: each pair of pieces meets in one task.
+    own = F.pmod(F.xxhash64("doc_id"), F.col("pieces")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    meetings = (
+        _probable_members(documents, members).join(members, "doc_id")
+        .select("component", "doc_id", "text", own.alias("own"), other.alias("other"))
+        .select("component", "doc_id", "text", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))
+    )
+
+    def multiply(group: pa.Table) -> pa.Table:
+        texts = [t for chunk in group["text"].chunks for t in text_slices(chunk)]
+        sets = [s for _, offsets, data in texts for s in ngram_sets(data, offsets, words)]
+        ids = group["doc_id"].to_numpy()
+        one, other = tie_similar(sets, percent).links()
+        return pa.table({"a": ids[one], "b": ids[other]})
+
+    links = meetings.groupBy("component", "left", "right").applyInArrow(multiply, "a long, b long")
+    groups = connected_components(links).select(F.col("node").alias("first_id"), "component")
+    tied = classes.join(groups, "first_id", "left").select(
+        "set_key", "n_shingles", F.coalesce("component", "first_id").alias("component_id")
+    )
+    return sets.select("doc_id", "n_shingles", "set_key").join(tied, ["set_key", "n_shingles"], "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    )
+
+
+def summarised(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """Each document's set in short: its size, fingerprint and part signatures; written once."""
     common = documents.sparkSession.sparkContext.broadcast(common_ngrams(documents, words))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,21 +251,19 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
                 ids = batch.column(0).slice(first, len(offsets) - 1)
                 yield _summaries(ids, [*ngram_sets(data, offsets, words)], percent, common.value)
 
-    sets = materialize(
-        documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-            summarise, "doc_id long, n_shingles long, set_key long, signatures array<long>, near array<long>"
-        ),
-        "ngram-sets",
-    )
-    classes = materialize(
-        sets.filter("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first_id")), "ngram-classes"
-    )
+    schema = "doc_id long, n_shingles long, set_key long, signatures array<long>, near array<long>"
+    return materialize(documents.select("doc_id", "text").mapInArrow(summarise, schema), "ngram-sets")
 
+
+def _members(sets: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One document of each set that shares a part with another: those of blocks that fit a task, and the rest.
+
+    Rows are (component, doc_id, pieces); a block is multiplied in so many pieces.
+    """
     # Documents that share a part in one slice were tied where they were read; here the slices meet.
-    by_part = Window.partitionBy("signature")
     met = (
         sets.select("doc_id", F.explode("signatures").alias("signature"))
-        .withColumn("least", F.min("doc_id").over(by_part))
+        .withColumn("least", F.min("doc_id").over(Window.partitionBy("signature")))
         .filter(F.col("least") != F.col("doc_id"))
         .select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
         .distinct()
@@ -227,40 +281,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     members = materialize(
         members.join(totals.filter("n > 1"), "component").select("component", "doc_id", "pieces"), "ngram-members"
     )
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, offsets, data in text_slices(batch.column(3)):
-                held = [s.tobytes() for s in ngram_sets(data, offsets, words)]
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(i).slice(first, len(held)) for i in range(3)), pa.array(held, pa.binary())],
-                    ["component", "doc_id", "pieces", "grams"],
-                )
-
-    held = (
-        members.join(_probable_members(documents, members), "doc_id")
-        .select("component", "doc_id", "pieces", "text")
-        .mapInArrow(gather, "component long, doc_id long, pieces int, grams binary")
-    )
-    # A block of several pieces is multiplied piece by piece: each pair of pieces meets in one task.
-    own = F.pmod(F.xxhash64("doc_id"), F.col("pieces")).cast("int")
-    meetings = held.select(
-        "component", "doc_id", "grams", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("other")
-    ).select("component", "doc_id", "grams", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))
-
-    def multiply(group: pa.Table) -> pa.Table:
-        ids = group["doc_id"].to_numpy()
-        one, other = tie_similar([np.frombuffer(g.as_py(), np.uint64) for g in group["grams"]], percent).links()
-        return pa.table({"a": ids[one], "b": ids[other]})
-
-    links = meetings.groupBy("component", "left", "right").applyInArrow(multiply, "a long, b long")
-    groups = connected_components(links).select(F.col("node").alias("first_id"), "component")
-    tied = classes.join(groups, "first_id", "left").select(
-        "set_key", "n_shingles", F.coalesce("component", "first_id").alias("component_id")
-    )
-    return sets.select("doc_id", "n_shingles", "set_key").join(tied, ["set_key", "n_shingles"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    return members.filter("pieces = 1"), members.filter("pieces > 1")
 
 
 def _probable_members(documents: DataFrame, members: DataFrame) -> DataFrame:
@@ -279,8 +300,7 @@ def _probable_members(documents: DataFrame, members: DataFrame) -> DataFrame:
             at = batch.column(2).to_numpy()
             yield batch.select(["doc_id", "text"]).filter(pa.array((sent.value[at >> 6] >> (at & 63)) & 1 == 1))
 
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("place", place)
-    return rows.mapInArrow(pick, "doc_id long, text string")
+    return documents.select("doc_id", "text", place.alias("place")).mapInArrow(pick, "doc_id long, text string")
 
 
 def _summaries(ids: pa.Array, sets: list[np.ndarray], percent: int, common: CommonNgrams) -> pa.RecordBatch:

@@ -26,7 +26,7 @@ def plainly(texts, n, percent):
     return [(i, len(s), found[i]) for i, s in enumerate(sets)]
 
 
-@pytest.mark.parametrize("n, percent, block", [(4, 85, 2_000_000), (5, 80, 4000)])
+@pytest.mark.parametrize("n, percent, block", [(4, 85, 1_000_000), (5, 80, 4000)])
 def test_groups_match_all_pairs(spark, monkeypatch, n, percent, block):
     monkeypatch.setattr(ngram_join, "BLOCK_NGRAMS", block)
     texts = ODD_TEXTS + noisy_copies(percent, 1500, (3, 5, 9, 20, 40, 150))
