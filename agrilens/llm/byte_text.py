@@ -22,7 +22,7 @@ import pyarrow as pa
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Texts are taken in runs of about this many bytes, which bounds the working arrays.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
@@ -35,16 +35,17 @@ def byte_weights() -> np.ndarray:
     return np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-@cache
-def _powers(base: int, n: int) -> np.ndarray:
-    steps = np.full(n, base, np.uint64)
-    steps[0] = 1
-    return np.cumprod(steps, dtype=np.uint64)
+#: The longest run of powers asked for so far, by base.
+_powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
     """``base**0 ... base**(n - 1)`` modulo 2**64."""
-    return _powers(base, 1 << max(12, int(n).bit_length()))[:n]
+    if n > len(_powers.get(base, ())):
+        steps = np.full(n + n // 8, base, np.uint64)
+        steps[:1] = 1
+        _powers[base] = np.cumprod(steps, dtype=np.uint64)
+    return _powers[base][:n]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -76,6 +77,7 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tup
         last = min(last, len(texts))
         yield first, offsets[first : last + 1] - offsets[first], data[offsets[first] : offsets[last]]
         first = last
+    pa.default_memory_pool().release_unused()  # workers live on between tasks
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -72,6 +72,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, tokens: int = 2048, end_
             if rows:
                 kinds = [batch.schema.field(0).type, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
+            pa.default_memory_pool().release_unused()  # workers live on between tasks
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
