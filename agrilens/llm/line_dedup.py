@@ -13,6 +13,7 @@ compared by 96 bits of hashes. Everything here is built from DataFrame functions
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -80,19 +81,23 @@ class LineRuns:
         return merged.filter(F.col("n_documents") >= min_documents).select(*HASHES, "keeper")
 
 
-def drop_shared_lines(documents: DataFrame, min_chars: int = 40, min_documents: int = 5, batches: int = 4) -> DataFrame:
+def drop_shared_lines(
+    documents: DataFrame, min_chars: int = 40, min_documents: int = 5, batches: int = 4, carry: Sequence[str] = ()
+) -> DataFrame:
     """Remove each line of at least ``min_chars`` characters that ``min_documents`` documents share.
 
     Only the document with the largest ``doc_id`` keeps such a line, each time it stands there.
     ``batches`` is the number of runs the documents are taken in, by ranges of ``doc_id``.
 
     Returns doc_id, text (the lines that stay, joined by newlines), n_lines and n_dropped, one row
-    for each row of ``documents``. Other input columns are ignored. A null or empty text has one
+    for each row of ``documents``. Of other input columns, only those in ``carry`` come along, in a struct
+    named ``carried``. A null or empty text has one
     empty line, so its text is returned as "". A document that loses all lines has the text "".
     A null doc_id is in no batch: that row's lines neither count nor go. An empty table gives an
     empty table.
     """
-    documents = documents.select("doc_id", "text")
+    along = ["carried"] * bool(carry)
+    documents = documents.select("doc_id", "text", *(F.struct(*(F.col(c) for c in carry)).alias(c) for c in along))
     cuts = documents.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)], 1000)).first()[0]
     cuts = sorted(set(cuts or []))
     runs = LineRuns(min_chars)
@@ -119,6 +124,7 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = 40, min_documents:
         F.coalesce("text", F.lit("")).alias("text"),
         lines_of(F.col("text")).alias("lines"),
         "dropped",
+        *along,
     )
     # What stays are the slices between dropped positions, so the work is linear in the lines.
     after = F.concat(F.array(F.lit(-1)), F.col("dropped"))
@@ -129,4 +135,5 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = 40, min_documents:
         F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
         F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        *along,
     )

@@ -19,6 +19,7 @@ by 64-bit fingerprints of that length and not letter by letter.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import cache
 
 import numpy as np
@@ -154,21 +155,25 @@ def sort_buckets(strings: DataFrame, step: int, kind: type) -> DataFrame:
     return strings.groupBy("bucket").applyInArrow(repeated, "block long, step int, bucket int, bits binary")
 
 
-def remove_repeated_strings(documents: DataFrame, length: int = 400, whole_characters: bool = False) -> DataFrame:
+def remove_repeated_strings(
+    documents: DataFrame, length: int = 400, whole_characters: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts anywhere else.
 
     Texts are taken as UTF-8; strings lie within one text but may repeat in the same one and overlap.
     They are judged on the input: all their places are cleared, the first too.
 
-    Returns one row for each row of ``documents`` (doc_id, text; other columns are ignored): doc_id;
-    n_bytes; kept, the remaining bytes; spans, the removed runs as (start, length) in order. A repeated
+    Returns one row for each row of ``documents`` (doc_id, text; of other columns, only those in ``carry`` come
+    along, in a struct named ``carried``): doc_id; n_bytes; kept, the remaining bytes; spans, the removed runs as (start, length) in order. A repeated
     string may begin or end inside a character; the rest of that character stays in ``kept`` unless
     ``whole_characters`` is asked for. A null text is empty. Repeated rows are copies of each other. An empty table gives an empty table.
     """
     named = documents.select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"),
         F.xxhash64("text").alias("text_hash"), F.hash(F.lit(1), "text").alias("text_check"),
+        *[F.struct(*(F.col(c) for c in carry)).alias("carried")] * bool(carry),
     )
+    along = ["carried"] * bool(carry)
     keys = materialize(named.select("doc_id", "text_hash", "text_check", F.octet_length("text").cast("long").alias("n_bytes")), "text-keys")
     total = keys.agg(F.sum("n_bytes")).first()[0] or 0
     blocks = math.ceil(total / BLOCK_BYTES) or 1
@@ -187,7 +192,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = 400, whole_chara
         F.lit(None).cast("int").alias("bucket"), F.lit(None).cast("binary").alias("bits"),
         (F.col("copies") > 1).alias("copied"),
     )
-    texts = named.select(block_of, F.col("doc_id").cast("long").alias("doc_id"), "text_hash", "text").groupBy("block")
+    texts = named.select(block_of, F.col("doc_id").cast("long").alias("doc_id"), "text_hash", "text", *along).groupBy("block")
 
     def with_answers(*answers: DataFrame) -> DataFrame:
         rows = taking_part
@@ -254,11 +259,12 @@ def remove_repeated_strings(documents: DataFrame, length: int = 400, whole_chara
             "doc_id": left["doc_id"], "text_hash": left["text_hash"], "n_bytes": pa.array(sizes, pa.int64()),
             "kept": pa.array(kept, pa.binary()),
             "spans": pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))),
+            **{c: left[c] for c in along},
         })
 
     strings = "bucket int, block long, strings binary"
     shared = sort_buckets(texts.cogroup(with_answers()).applyInArrow(rank_cover, strings), COVER, np.uint32)
     again = sort_buckets(texts.cogroup(with_answers(shared)).applyInArrow(send_suffixes, strings), REPEATED, np.uint64)
-    return texts.cogroup(with_answers(shared, again)).applyInArrow(
-        clear, "doc_id long, text_hash long, n_bytes long, kept binary, spans array<struct<start:bigint,length:bigint>>"
-    ).drop("text_hash")
+    schema = "doc_id long, text_hash long, n_bytes long, kept binary, spans array<struct<start:bigint,length:bigint>>"
+    schema += "".join(f", {c} {named.schema[c].dataType.simpleString()}" for c in along)
+    return texts.cogroup(with_answers(shared, again)).applyInArrow(clear, schema).drop("text_hash")

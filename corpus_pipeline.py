@@ -3,15 +3,15 @@
 Every stage takes (spark, documents, source folder). All but the last return documents with the
 same columns, so stages can be left out or put in another order.
 
-Documents need a doc_id; rows without one leave at the first stage. Rows that repeat a doc_id count as copies of one
-document and get the same new text. Null texts are empty, and a table without documents passes through.
+Documents need a doc_id; rows without one leave at the first stage. Null texts become empty, and an empty table
+passes through.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrilens.config import materialize
@@ -20,12 +20,15 @@ from agrilens.llm import jobs, line_dedup, ngram_join, packing, quality_classifi
 MIN_QUALITY = 0.5
 
 
-def with_texts(documents: DataFrame, texts: DataFrame) -> DataFrame:
-    """The same documents with new texts (doc_id, text) and their new lengths."""
-    texts = texts.dropDuplicates(["doc_id"]).toDF("__id", "__text")
-    joined = documents.join(texts, F.col("doc_id") == F.col("__id"))
-    changed = {"text": F.col("__text"), "n_chars": F.char_length("__text").cast("long")}
-    return joined.select(*(changed[c].alias(c) if c in changed else F.col(c) for c in documents.columns))
+def others(documents: DataFrame) -> list[str]:
+    """The columns that a change of texts leaves as they are."""
+    return [c for c in documents.columns if c not in ("doc_id", "text", "n_chars")]
+
+
+def with_texts(changed: DataFrame, text: Column, columns: list[str]) -> DataFrame:
+    """Documents with new texts, their lengths, and the columns that were carried along."""
+    new = {"doc_id": F.col("doc_id"), "text": text, "n_chars": F.char_length(text).cast("long")}
+    return changed.select(*((new[c] if c in new else F.col("carried")[c]).alias(c) for c in columns))
 
 
 def keep(documents: DataFrame, ids: DataFrame) -> DataFrame:
@@ -41,8 +44,8 @@ def drop_low_quality(spark: SparkSession, documents: DataFrame, source_dir: str)
 
 def drop_shared_lines(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
     """Take long lines out of all but one of the documents that share them."""
-    kept = line_dedup.drop_shared_lines(documents)
-    return with_texts(documents, kept.select("doc_id", "text"))
+    kept = line_dedup.drop_shared_lines(documents, carry=others(documents))
+    return with_texts(kept, F.col("text"), documents.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
@@ -53,8 +56,8 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, source_dir:
 
 def drop_repeated_strings(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
     """Cut out long passages that stand in other places too."""
-    cleared = substring_dedup.remove_repeated_strings(documents, whole_characters=True)
-    return with_texts(documents, cleared.select("doc_id", F.col("kept").cast("string")))
+    cleared = substring_dedup.remove_repeated_strings(documents, whole_characters=True, carry=others(documents))
+    return with_texts(cleared, F.col("kept").cast("string"), documents.columns)
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:

@@ -28,7 +28,9 @@ def test_odd_documents_pass_every_stage(spark, small_dir):
             assert stage(spark, documents, small_dir).columns == documents.columns
         elif stage is not corpus_pipeline.pack_sequences:
             kept = stage(spark, documents, small_dir)
-            assert kept.columns == documents.columns and kept.count() <= len(rows) - 1, name
+            groups = stage is corpus_pipeline.drop_near_duplicates
+            assert kept.columns == documents.columns, name
+            assert kept.count() < len(rows) if groups else kept.count() == len(rows), name
             assert stage(spark, documents.limit(0), small_dir).count() == 0, name
         else:
             packed = stage(spark, documents.where("doc_id is not null"), small_dir)
