@@ -6,6 +6,7 @@ piece, with digests of long results in place of the texts themselves.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from agrilens.llm import (
     byte_pairs,
     chat_format,
+    filter_audit,
     language_id,
     line_dedup,
     ngram_join,
@@ -21,7 +23,9 @@ from agrilens.llm import (
     quality_classifier,
     quality_rules,
     substring_dedup,
+    vector_codes,
     vector_dedup,
+    word_repeats,
 )
 
 
@@ -125,3 +129,23 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
         F.sha2("loss", 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def filter_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each filter removes, per language, at every step of every order of the filters."""
+    return filter_audit.filter_interactions(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
+
+
+def compressed_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A short code for each vector, what it loses, and a digest of the codebooks."""
+    codes, codebooks = vector_codes.compress_vectors(table(spark, source_dir, "embeddings"))
+    written = ",".join(str(component) for codebook in codebooks for component in codebook.ravel())
+    digest = hashlib.sha256(written.encode()).hexdigest()
+    return codes.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document stand in passages that an earlier one has, with a digest of the rest."""
+    cleared = word_repeats.remove_repeated_passages(table(spark, source_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["length"])
+    return cleared.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
