@@ -11,7 +11,7 @@ from agrilens.operators import scaling
 
 
 def _stats(df, approximate, accuracy=10_000):
-    return {r["g"]: r.asDict() for r in scaling._robust_stats(df, ["g"], ["x"], approximate, accuracy).collect()}
+    return {r["g"]: r.asDict() for r in scaling.robust_stats(df, ["g"], ["x"], approximate, accuracy).collect()}
 
 
 def test_sketch_equals_exact_on_odd_counts(spark):
