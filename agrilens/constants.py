@@ -30,6 +30,9 @@ MEASURES = ("planted_area", "harvested_area", "quantity", "yield_rate", "output_
 PANEL_KEYS = ("product", "entity_id", "entity_name", "year")
 PANEL_COLUMNS = ("year", "entity_id", "entity_name", "product") + MEASURES
 
+#: One series: an entity's values of a product under one name, a value a year at most.
+SERIES_KEYS = ("product", "entity_id", "entity_name")
+
 FEATURE_KEYS = ("entity_id", "entity_name", "product")
 FEATURE_VALUES = (
     "mean_quantity", "mean_area", "median_yield", "mean_value", "volatility",

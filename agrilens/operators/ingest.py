@@ -62,9 +62,10 @@ def audit_archive_files(archive: DataFrame) -> DataFrame:
 
 
 def file_validity(archive: DataFrame) -> DataFrame:
-    """Each file of the archive and whether it may feed the panel: every required key is there in some record."""
-    present = archive.groupBy("file").agg(*[F.count(k).alias(k) for k in REQUIRED_KEYS])
-    return present.select("file", reduce(Column.__and__, [F.col(k) > 0 for k in REQUIRED_KEYS]).alias("valid"))
+    """Each file of the archive, its last position, and whether it may feed the panel: every required key is there in some record."""
+    present = archive.groupBy("file").agg(*[F.count(k).alias(k) for k in REQUIRED_KEYS], F.max("pos").alias("last_pos"))
+    valid = reduce(Column.__and__, [F.col(k) > 0 for k in REQUIRED_KEYS])
+    return present.select("file", valid.alias("valid"), "last_pos")
 
 
 def valid_files(archive: DataFrame) -> DataFrame:
@@ -97,20 +98,35 @@ def record_order(file_order: Column, pos: Column) -> Column:
     return (file_order.cast("decimal(18,0)") * span + pos.cast("decimal(20,0)")).cast("decimal(38,0)")
 
 
-def decode_records(archive: DataFrame, files: DataFrame | None = None, ordered: bool = False) -> DataFrame:
+def position_bits(validity: DataFrame) -> int | None:
+    """Bits that hold every position of the valid files, if a file's rank fits into the same 63-bit number; else None."""
+    found = validity.where("valid").agg(F.count(F.lit(1)).alias("files"), F.max("last_pos").alias("last_pos")).first()
+    bits = max(found["last_pos"] or 0, 1).bit_length()
+    return bits if found["files"].bit_length() + bits <= 63 else None
+
+
+def decode_records(
+    archive: DataFrame, files: DataFrame | None = None, ordered: bool = False, bits: int | None = None
+) -> DataFrame:
     """Typed long cells of the valid files, repeats kept (they never change a first value).
 
     Caption records (pos 0) are dropped; seven fields kept; sentinels decoded;
     codes parsed only when all digits.  With ``ordered``, ``_file_order`` (the
     file's rank in path order) and ``_order`` (ranking records by (file, pos))
-    are added for picking the earliest value.
+    are added for picking the earliest value.  With ``bits`` (see ``position_bits``)
+    ``_order`` is one 64-bit number, which compares much faster than a decimal.
     """
     records = archive.where(F.col("pos") > 0)
-    valid = files if files is not None else valid_files(archive)
     extra = []
+    if ordered and files is None:
+        validity = hold(file_validity(archive))
+        files, bits = numbered_files(validity.where("valid").select("file")), position_bits(validity)
+    valid = files if files is not None else valid_files(archive)
     if ordered:
         records = records.join(valid if "_file_order" in valid.columns else numbered_files(valid), "file")
-        extra += ["_file_order", record_order(F.col("_file_order"), F.col("pos")).alias("_order")]
+        rank = F.col("_file_order").cast("bigint")
+        order = record_order(rank, F.col("pos")) if bits is None else F.shiftleft(rank, bits).bitwiseOR(F.col("pos"))
+        extra += ["_file_order", order.alias("_order")]
     else:
         records = records.join(small_side(valid), "file", "left_semi")
     return records.select(

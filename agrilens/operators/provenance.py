@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from agrilens.config import hold, small_side
 from agrilens.constants import MEASURES, PANEL_KEYS
 from agrilens.operators import ingest
 from agrilens.sources.store import PANEL_SCHEMA
@@ -20,39 +21,63 @@ from agrilens.sources.store import PANEL_SCHEMA
 RECORD = T.StructType([T.StructField("file", T.StringType()), T.StructField("pos", T.LongType())])
 #: The panel's columns and, for each measure, the record it came from.
 TRACED_SCHEMA = T.StructType([*PANEL_SCHEMA.fields, *(T.StructField(f"{m}_from", RECORD) for m in MEASURES)])
+#: The same for each delivery.
+DELIVERED_SCHEMA = T.StructType([*TRACED_SCHEMA.fields, T.StructField("delivery", T.StringType())])
 
 
-def traced_panel(archive: DataFrame, codes: list[tuple[str, str]]) -> DataFrame:
+def traced_panel(
+    archive: DataFrame, codes: list[tuple[str, str]], validity: DataFrame | None = None, by_delivery: bool = False
+) -> DataFrame:
     """The panel of all valid files in ``archive``, with the record behind each measure.
 
-    Aggregation buffers hold numbers only (a file's rank in path order instead of its path), so the
-    archive is hashed, not sorted; paths are looked up for the finished rows.
+    ``validity`` is the archive's ``file_validity``, if the caller has it. With ``by_delivery`` there is a row, and a column
+    ``delivery``, for each delivery that has something on a panel row; files without a delivery in their path are left out. Aggregation buffers hold numbers only (a file's
+    rank in path order instead of its path), so the archive is hashed, not sorted. Rows share few combinations
+    of source files, so the paths of each combination are looked up once and joined to the finished rows.
     """
-    files = ingest.numbered_files(ingest.valid_files(archive))
-    cells = ingest.usable_cells(ingest.decode_records(archive, files, ordered=True), codes)
+    validity = hold(ingest.file_validity(archive)) if validity is None else validity
+    files, bits = ingest.numbered_files(validity.where("valid").select("file")), ingest.position_bits(validity)
+    cells = ingest.usable_cells(ingest.decode_records(archive, files, ordered=True, bits=bits), codes)
+    keys = [*PANEL_KEYS]
+    if by_delivery:
+        cells = cells.withColumn("delivery", ingest.delivery_of(F.col("file"))).where(F.col("delivery").isNotNull())
+        keys.append("delivery")
     code_of = {name: code for code, name in codes}
     firsts = []
     for m in MEASURES:
         at = F.when(F.col("variable_code") == F.lit(code_of.get(m)), F.col("_order"))
-        firsts += [F.min_by(c, at).alias(f"_{m}_{c}") for c in ("value", "_file_order", "pos")]
-    panel = cells.groupBy(*PANEL_KEYS).agg(*firsts)
-    for m in MEASURES:
-        names = files.select(F.col("_file_order").alias(f"_{m}__file_order"), F.col("file").alias(f"_{m}_file"))
-        panel = panel.join(names, f"_{m}__file_order", "left")
+        firsts.append(F.min_by("value", at).alias(m))
+        if bits is None:
+            firsts += [F.min_by("_file_order", at).alias(f"{m}_file"), F.min_by("pos", at).alias(f"{m}_pos")]
+        else:
+            firsts.append(F.min(at).alias(f"{m}_at"))
+    panel = cells.groupBy(*keys).agg(*firsts)
+    if bits is not None:
+        panel = panel.withColumns({
+            f"{m}_{part}": value for m in MEASURES for part, value in (
+                ("file", F.shiftright(f"{m}_at", bits)), ("pos", F.col(f"{m}_at").bitwiseAND(F.lit((1 << bits) - 1).cast("bigint")))
+            )
+        })
+    sources = F.array_distinct(F.array_compact(F.array(*(F.col(f"{m}_file").cast("bigint") for m in MEASURES))))
+    panel = hold(panel.withColumn("_sources", sources))
+    paths = (
+        panel.select("_sources").distinct().select("_sources", F.explode("_sources").alias("_file_order"))
+        .join(files, "_file_order")
+        .groupBy("_sources").agg(F.map_from_entries(F.collect_list(F.struct(F.col("_file_order"), F.col("file")))).alias("_paths"))
+    )
 
     def traced(m: str) -> Column:
-        return F.when(F.col(f"_{m}_file").isNotNull(), F.struct(F.col(f"_{m}_file").alias("file"), F.col(f"_{m}_pos").alias("pos")))
+        file = F.try_element_at("_paths", F.col(f"{m}_file").cast("bigint"))
+        return F.when(file.isNotNull(), F.struct(file.alias("file"), F.col(f"{m}_pos").cast("bigint").alias("pos")))
 
-    return panel.select(
-        *(F.col(f.name) for f in PANEL_SCHEMA if f.name not in MEASURES),
-        *(F.col(f"_{m}_value").alias(m) for m in MEASURES),
-        *(traced(m).alias(f"{m}_from") for m in MEASURES),
+    return panel.join(small_side(paths), "_sources").select(
+        *(f.name for f in PANEL_SCHEMA), *(traced(m).alias(f"{m}_from") for m in MEASURES), *keys[len(PANEL_KEYS) :]
     )
 
 
 def merge_traced(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Per key and measure, the value of the smaller (file, position); ``changed`` marks rows that differ from ``stored``."""
-    keys = [*PANEL_KEYS]
+    keys = [c for c in stored.columns if c in (*PANEL_KEYS, "delivery")]
     renamed = new.select(*keys, *(F.col(c).alias(f"_{c}") for c in new.columns if c not in keys))
     joined = stored.join(renamed, keys, "full")
     wins = {
@@ -63,5 +88,5 @@ def merge_traced(stored: DataFrame, new: DataFrame) -> DataFrame:
         c: F.when(wins[m], F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for m in MEASURES for c in (m, f"{m}_from")
     }
     return joined.select(
-        *(chosen.get(f.name, F.col(f.name)) for f in TRACED_SCHEMA), reduce(Column.__or__, wins.values()).alias("changed")
+        *(chosen.get(c, F.col(c)) for c in stored.columns), reduce(Column.__or__, wins.values()).alias("changed")
     )

@@ -29,6 +29,8 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "raw_quality_report": (),
     "conflicting_cells": ("decoded_records",),
     "delivery_impact": ("decoded_records",),
+    "panel_as_of": ("decoded_records",),
+    "insurance_rates": ("build_panel",),
     "unmapped_codes": ("archive_payloads",),
     "entity_name_changes": ("build_panel",),
     "panel_area_loss": ("build_panel",),

@@ -9,19 +9,23 @@ raw archive is scanned and pivoted once per job.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrilens.config import materialize
+from agrilens.config import fresh_folder, materialize
 from agrilens.constants import FEATURE_KEYS, MODEL_FEATURES
-from agrilens.operators import clustering, risk, scaling
+from agrilens.operators import clustering, estimates, forecast, insurance, risk, scaling, trend_breaks
 from agrilens.operators import correlation as corr
 from agrilens.operators import features as feat
 from agrilens.operators import ingest
 from agrilens.operators import panel_queries as pq
 from agrilens.operators import requests as reqs
 from agrilens.sources import payloads as landed
-from agrilens.sources import tables
+from agrilens.sources import store, tables
+
+log = logging.getLogger(__name__)
 
 
 def raw_records(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -256,3 +260,32 @@ def answer_ranking_requests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def answer_metadata_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     return reqs.answer_metadata(tables.read_requests(spark, source_dir), panel(spark, source_dir))
+
+
+def insurance_rates(spark: SparkSession, source_dir: str, coverage: float = 0.7) -> DataFrame:
+    return insurance.insurance_rates(panel(spark, source_dir), coverage)
+
+
+def level_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trend_breaks.trend_breaks(panel(spark, source_dir))
+
+
+def forecast_production(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the forecast of every series and report how the test year's came out."""
+    path = f"{fresh_folder(spark, 'forecast')}/forecast"
+    found = forecast.forecast_production(panel(spark, source_dir))
+    store.write_table(found, path)
+    stored = store.read_table(spark, path, found.schema)
+    for r in forecast.forecast_quality(stored).collect():
+        log.info("%s: median error %s, %s of %s series within the range", r["product"], r["median_error"], r["coverage"], r["series"])
+    return stored.drop("size")
+
+
+def fill_missing_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a copy of the panel without gaps; returns the estimates with held-out values beside them."""
+    known = panel(spark, source_dir)
+    store.write_table(estimates.filled_panel(known), f"{fresh_folder(spark, 'filled')}/panel")
+    cells = materialize(estimates.checked_estimates(known), "estimates")
+    for r in estimates.estimate_quality(cells).collect():
+        log.info("%s: median error %s of the mean over %s held-out cells", r["measure"], r["median_error"], r["cells"])
+    return cells

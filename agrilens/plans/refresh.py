@@ -15,12 +15,13 @@ between, the next run compares versions and redoes what is behind.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from agrilens.config import fresh_folder, small_side
+from agrilens.config import fresh_folder, hold, small_side
 from agrilens.constants import PANEL_COLUMNS
 from agrilens.operators import clustering, ingest
 from agrilens.operators import features as feat
@@ -80,12 +81,13 @@ def build_and_store_panel(spark: SparkSession, source_dir: str, out: str, includ
     leaves the stored one as it was.
     """
     raw = tables.read_archive(spark, source_dir)
-    if skipped := ingest.file_validity(raw).where("not valid").count():
-        log.warning("%s archived files lack a required key and are skipped", skipped)
     if include_landed:
         store_audit(spark, source_dir, out)
         raw = raw.unionByName(landed.ok_payload_records(tables.read_payloads(spark, source_dir)))
-    panel = traced_panel(raw, ingest.measure_codes(tables.read_variable_codes(spark, source_dir)))
+    validity = hold(ingest.file_validity(raw))
+    if skipped := validity.where("not valid").count():
+        log.warning("%s archived files lack a required key and are skipped", skipped)
+    panel = traced_panel(raw, ingest.measure_codes(tables.read_variable_codes(spark, source_dir)), validity)
     parts = store.write_data(panel, paths(out)["panel"])
     if not parts:
         raise RuntimeError("the panel is empty; the stored one was left as it was")
@@ -100,6 +102,18 @@ def _versions(spark: SparkSession, path: str) -> dict[str, str]:
     return current.parts
 
 
+def refresh_by_product(
+    spark: SparkSession, source: tuple[str, T.StructType], path: str, compute: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Recompute a stored table for each product whose source table has changed since; for all, if nothing is stored."""
+    current = _versions(spark, source[0])
+    done = store.manifest(spark, path) or store.Manifest()
+    behind = {product: folder for product, folder in current.items() if done.sources.get(product) != folder}
+    if behind or not done.number:
+        rows = store.read_parts(spark, source[0], behind, source[1])
+        store.publish(spark, path, store.write_data(compute(rows), path), behind, whole=False)
+
+
 def refresh_features(spark: SparkSession, out: str) -> DataFrame:
     """Recompute the stored features of each product whose panel has changed since; all, if none are stored.
 
@@ -107,12 +121,7 @@ def refresh_features(spark: SparkSession, out: str) -> DataFrame:
     A missing panel is an error.
     """
     p = paths(out)
-    panel = _versions(spark, p["panel"])
-    done = store.manifest(spark, p["features"]) or store.Manifest()
-    behind = {product: folder for product, folder in panel.items() if done.sources.get(product) != folder}
-    if behind or not done.number:
-        rows = store.read_parts(spark, p["panel"], behind, store.PANEL_SCHEMA)
-        store.publish(spark, p["features"], store.write_data(feat.build_features(rows), p["features"]), behind, whole=False)
+    refresh_by_product(spark, (p["panel"], store.PANEL_SCHEMA), p["features"], feat.build_features)
     return store.read_table(spark, p["features"], store.FEATURES_SCHEMA)
 
 
@@ -158,19 +167,18 @@ def resume_refresh(spark: SparkSession, source_dir: str, out: str, k=4, n_init:
 
 # --- merging new deliveries ------------------------------------------------------------
 
-def merge_records(spark: SparkSession, records: DataFrame, codes: list[tuple[str, str]], out: str) -> list[str]:
-    """Merge archive records into the stored panel; returns the products whose rows changed.
+def merge_table(spark: SparkSession, path: str, new_rows: DataFrame, schema: T.StructType) -> list[str]:
+    """Merge traced rows into the stored table at ``path``; returns the products whose rows changed.
 
-    Only products with new records are read, and only changed ones get a new version, so merging the
-    same files again changes nothing. All changes appear at once.
+    Only products with new rows are read, and only changed ones get a new version, so merging the
+    same rows again changes nothing. All changes appear at once.
     """
-    path = paths(out)["panel"]
     versions = _versions(spark, path)
-    fresh = store.write_data(traced_panel(records, codes), path)
+    fresh = store.write_data(new_rows, path)
     if not fresh:
         return []
-    new = store.read_parts(spark, path, fresh, TRACED_SCHEMA)
-    old = store.read_parts(spark, path, {p: v for p, v in versions.items() if p in fresh}, TRACED_SCHEMA)
+    new = store.read_parts(spark, path, fresh, schema)
+    old = store.read_parts(spark, path, {p: v for p, v in versions.items() if p in fresh}, schema)
     merged = store.write_data(merge_traced(old, new), path)
     marked = T.StructType([T.StructField("product", T.StringType()), T.StructField("changed", T.BooleanType())])
     changed = [
@@ -182,6 +190,11 @@ def merge_records(spark: SparkSession, records: DataFrame, codes: list[tuple[str
     return sorted(changed)
 
 
+def merge_records(spark: SparkSession, records: DataFrame, codes: list[tuple[str, str]], out: str) -> list[str]:
+    """Merge archive records into the stored panel; returns the products whose rows changed."""
+    return merge_table(spark, paths(out)["panel"], traced_panel(records, codes), TRACED_SCHEMA)
+
+
 def merge_new_deliveries(spark: SparkSession, source_dir: str, out: str) -> list[str]:
     """Archive the landed files and merge the 'ok' ones into the stored panel; returns the changed products."""
     store_audit(spark, source_dir, out)

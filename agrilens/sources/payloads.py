@@ -24,30 +24,44 @@ STRICT = {"allowSingleQuotes": "false"}
 STATUS_OK = "ok"
 
 
-def json_elements(body: Column) -> Column:
-    """The elements of a JSON array as texts; NULL if the whole text isn't exactly one array.
+def json_array(body: Column, element: str) -> Column:
+    """The elements of a JSON array as type ``element``; NULL if the whole text isn't exactly one array of them.
 
     The parser stops after the first value, so text behind an array would go unseen. Inside another
     pair of brackets it makes the whole thing invalid or a second array.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<array<string>>", STRICT)
+    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<array<{element}>>", STRICT)
     return F.when(F.size(wrapped) == 1, F.get(wrapped, F.lit(0)))
 
 
+def mixed_records(body: Column) -> Column:
+    """Records of an array that holds other things than objects: a map for each object, NULL for anything else.
+
+    Read as text, a string that holds the text of an object looks like an object, so each element's own type decides.
+    """
+    types = F.transform(
+        F.try_variant_get(F.try_parse_json(body), "$", "array<variant>"), lambda e: F.schema_of_variant(e)
+    )
+    return F.zip_with(
+        json_array(body, "string"), F.coalesce(types, F.array().cast("array<string>")),
+        lambda e, kind: F.when(F.coalesce(kind, F.lit("OBJECT")).startswith("OBJECT"), F.from_json(e, RECORD_TYPE, STRICT)),
+    )
+
+
 def landed_files(payloads: DataFrame) -> DataFrame:
-    """One row per distinct landed file, with its copies, first landing and parsed elements.
+    """One row per distinct landed file, with its copies, first landing and parsed records.
 
-    ``elements`` is NULL when the body is missing or isn't a JSON array; ``records`` holds a map for
-    each element that is an object and NULL for any other.
+    ``records`` holds a map for each element of the body's JSON array that is an object and NULL for any other; it
+    is NULL when the body is missing or isn't a JSON array.
     """
     per_file = payloads.groupBy("file", "product", "body").agg(
         F.count(F.lit(1)).alias("copies"), F.min("landed_at").alias("landed_at")
     )
-    parsed = per_file.select(
-        "file", "product", "landed_at", "copies",
-        F.col("body").isNull().alias("body_missing"), json_elements(F.col("body")).alias("elements"),
+    parsed = per_file.withColumn("objects", json_array(F.col("body"), RECORD_TYPE))
+    return parsed.select(
+        "file", "product", "landed_at", "copies", F.col("body").isNull().alias("body_missing"),
+        F.when(F.col("objects").isNotNull(), F.col("objects")).otherwise(mixed_records(F.col("body"))).alias("records"),
     )
-    return parsed.withColumn("records", F.transform("elements", lambda e: F.from_json(e, RECORD_TYPE, STRICT)))
 
 
 def _has_key(key: str) -> Column:
@@ -58,8 +72,8 @@ def payload_status() -> Column:
     """First rule that applies to a landed file: missing, malformed, empty, invalid, else ok."""
     return (
         F.when(F.col("body_missing"), F.lit("missing"))
-        .when(F.col("elements").isNull(), F.lit("malformed"))
-        .when(F.size("elements") == 0, F.lit("empty"))
+        .when(F.col("records").isNull(), F.lit("malformed"))
+        .when(F.size("records") == 0, F.lit("empty"))
         .when(~reduce(Column.__and__, map(_has_key, REQUIRED_KEYS)), F.lit("invalid"))
         .otherwise(F.lit(STATUS_OK))
     )
@@ -76,7 +90,7 @@ def audit_payloads(payloads: DataFrame) -> DataFrame:
         "product",
         "landed_at",
         F.col("copies").cast("bigint").alias("copies"),
-        F.coalesce(F.size("elements"), F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce(F.size("records"), F.lit(0)).cast("bigint").alias("records"),
         payload_status().alias("status"),
     )
 

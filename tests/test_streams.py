@@ -183,6 +183,8 @@ def test_landed_bodies_are_judged_strictly(spark):
         (None, "missing", 0, 0), ("", "malformed", 0, 0), ("[]", "empty", 0, 0), (full, "ok", 2, 2),
         (full + " xyz", "malformed", 0, 0), (full + full, "malformed", 0, 0), (full + "," + full, "malformed", 0, 0),
         (full[:-3], "malformed", 0, 0), (full.replace('"', "'"), "malformed", 0, 0), ('{"V": "1"}', "malformed", 0, 0),
+        (json.dumps([json.dumps(r) for r in _body("1", "2")]), "invalid", 2, 0),  # strings that hold objects' texts
+        (json.dumps([*_body("1", "2"), json.dumps(_body("1", "2")[0])]), "ok", 3, 0),
         ("[1, 2]", "invalid", 2, 0), ("[null]", "invalid", 1, 0), ('[{"V": "1"}]', "invalid", 1, 1),
     ]
     rows = [(f"landed/{i:02d}.json", "soy", None, body) for i, (body, *_) in enumerate(cases)]
