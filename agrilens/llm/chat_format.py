@@ -66,12 +66,31 @@ def _mark(text: Column) -> Column:
     return _piece(text, F.lit(False), none, none, F.lit(0).cast("long"))
 
 
-def _visit(p: Column, trained: Column) -> Column:
-    """A part as a piece of the output: its text, or a placeholder that names its kind."""
-    is_text = F.coalesce(p["kind"] == "text", F.lit(False))
+def _is_text(p: Column) -> Column:
+    return F.coalesce(p["kind"] == "text", F.lit(False))
+
+
+def _runs(content: Column) -> Column:
+    """Parts in arrays of their own, but text parts that follow each other in one."""
+    starts = F.array_compact(F.transform(
+        content, lambda p, i: F.when(~(_is_text(p) & _is_text(F.get(content, i - 1))), i)
+    ))
+    return F.transform(starts, lambda start, i: F.slice(
+        content, start + 1, F.coalesce(F.get(starts, i + 1), F.size(content)) - start
+    ))
+
+
+def _visit(run: Column, trained: Column) -> Column:
+    """A run of parts as a piece of the output: its text, or a placeholder that names its kind.
+
+    Texts are escaped together, as a control string may begin in one part and end in the next.
+    """
+    p = run[0]
+    is_text = _is_text(p)
+    text = F.array_join(F.transform(run, lambda part: F.coalesce(part["text"], F.lit(""))), "")
     known = F.when(p["kind"].isin("image", "audio", "document"), p["kind"]).otherwise("attachment")
     return _piece(
-        F.when(is_text, escape(F.coalesce(p["text"], F.lit("")))).otherwise(F.concat(F.lit("<|"), known, F.lit("|>"))),
+        F.when(is_text, escape(text)).otherwise(F.concat(F.lit("<|"), known, F.lit("|>"))),
         is_text & trained,
         F.when(~is_text, known),
         p["reference"],
@@ -95,7 +114,7 @@ def format_conversations(turns: DataFrame, trained_roles: tuple[str, ...] = ("as
         role = F.coalesce(t["role"], F.lit(""))
         opening = _mark(F.concat(F.lit(TURN), escape(role), F.lit(TEXT)))
         content = F.coalesce(t["content"], F.array().cast(turns.schema["content"].dataType))
-        parts = F.transform(content, lambda p: _visit(p, role.isin(*trained_roles)))
+        parts = F.transform(_runs(content), lambda run: _visit(run, role.isin(*trained_roles)))
         return F.concat(F.array(opening), parts, F.array(_mark(F.lit(END))))
 
     pieces = (
