@@ -13,7 +13,8 @@ bucket, and only those that can tie over the whole length take part:
 
 Texts are read in blocks of bounded size. A block sends each bucket one row of fingerprints and
 gets back one bit for each. Only equality at a fixed length matters here, so suffixes are compared
-by 64-bit fingerprints of that length and not letter by letter.
+by fingerprints of that length and not letter by letter: a 64-bit one, confirmed by a second one of 32 bits
+that is made independently.
 """
 
 from __future__ import annotations
@@ -35,6 +36,11 @@ BLOCK_BYTES = 8 << 20
 #: Fingerprints that a bucket is meant to hold.
 BUCKET_SIZE = 4 << 20
 COVER, REPEATED = 1, 2
+#: A second polynomial to confirm what the first finds equal.
+OTHER_BASE = 0xC2B2AE3D27D4EB4F
+OTHER_INVERSE = pow(OTHER_BASE, -1, 1 << 64)
+#: What is sent for a suffix.
+SUFFIX = np.dtype([("first", "<u8"), ("second", "<u4")])
 
 
 @cache
@@ -45,7 +51,7 @@ def difference_cover(most: int) -> tuple[int, np.ndarray]:
     return 24 * r * r + 36 * r + 13, np.concatenate([[0], np.cumsum(gaps)])
 
 
-def string_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+def string_hashes(data: np.ndarray, starts: np.ndarray, length: int, base: int = BASE, inverse: int = INVERSE) -> np.ndarray:
     """A fingerprint of the ``length`` bytes from each start, in bounded working memory."""
     out = np.empty(len(starts), np.uint64)
     first = 0
@@ -54,9 +60,9 @@ def string_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarr
         last = int(np.searchsorted(starts, low + SLICE_BYTES))
         part = data[low : int(starts[last - 1]) + length]
         sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(byte_weights()[part] * powers(BASE, len(part)), out=sums[1:])
+        np.cumsum(byte_weights()[part] * powers(base, len(part)), out=sums[1:])
         at = starts[first:last] - low
-        out[first:last] = mix((sums[at + length] - sums[at]) * powers(INVERSE, len(part))[at])
+        out[first:last] = mix((sums[at + length] - sums[at]) * powers(inverse, len(part))[at])
         first = last
     return out
 
@@ -100,51 +106,63 @@ class TextBlock:
             out.append(np.flatnonzero(near & (np.cumsum(inside)[:-1] > 0)))
         return out
 
-    def hashes(self, starts: list[np.ndarray]) -> np.ndarray:
-        parts = [string_hashes(d, at, self.length) for (_, d), at in zip(self.slices, starts)]
-        return np.concatenate([np.zeros(0, np.uint64), *parts])
+    def suffixes(self, starts: list[np.ndarray]) -> np.ndarray:
+        """What is sent for the strings at ``starts``."""
+        out = np.empty(sum(map(len, starts)), SUFFIX)
+        first = 0
+        for (_, data), at in zip(self.slices, starts):
+            own = out[first : first + len(at)]
+            own["first"] = string_hashes(data, at, self.length)
+            own["second"] = string_hashes(data, at, self.length, OTHER_BASE, OTHER_INVERSE) >> np.uint64(32)
+            first += len(at)
+        return out
 
 
-def deal(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """An order that puts hashes of a bucket side by side, and where each bucket begins in it."""
+def deal(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that puts hashes of a bucket side by side, the buckets that have any, and where each begins in it."""
     bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
     order = np.argsort(bucket.astype(np.uint16 if buckets <= 1 << 16 else np.uint32), kind="stable")
-    return order, np.concatenate([[0], np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))])
+    in_order = bucket[order]
+    first = np.flatnonzero(np.concatenate([[True], in_order[1:] != in_order[:-1]])[: len(order)])
+    return order, in_order[first], np.concatenate([first, [len(order)]])
 
 
-def sent(block: int, hashes: np.ndarray, buckets: int, kind: type) -> pa.Table:
-    """One row of fingerprints for each bucket. Its number stands for their leading bits."""
-    order, edge = deal(hashes, buckets)
-    values = hashes[order].astype(kind)
-    full = np.flatnonzero(np.diff(edge))
+def sent(block: int, hashes: np.ndarray, values: np.ndarray, buckets: int) -> pa.Table:
+    """One row for each bucket with the values that belong to its hashes."""
+    order, found, edge = deal(hashes, buckets)
+    values = values[order]
     return pa.table({
-        "bucket": pa.array(full, pa.int32()), "block": pa.array(np.full(len(full), block), pa.int64()),
-        "strings": pa.array([values[edge[b] : edge[b + 1]].tobytes() for b in full], pa.binary()),
+        "bucket": pa.array(found, pa.int32()), "block": pa.array(np.full(len(found), block), pa.int64()),
+        "strings": pa.array([values[i:j].tobytes() for i, j in zip(edge, edge[1:])], pa.binary()),
     })
 
 
 def returned(answers: pa.Table, step: int, hashes: np.ndarray, buckets: int) -> np.ndarray:
     """Which of the hashes a block has sent were found more than once."""
-    order, edge = deal(hashes, buckets)
+    order, buckets_sent, edge = deal(hashes, buckets)
     found = np.zeros(len(hashes), bool)
     for kind, bucket, bits in zip(*(answers[c].to_pylist() for c in ("step", "bucket", "bits"))):
         if kind == step:
-            n = edge[bucket + 1] - edge[bucket]
-            found[order[edge[bucket] : edge[bucket + 1]]] = np.unpackbits(np.frombuffer(bits, np.uint8), count=n)
+            i = np.searchsorted(buckets_sent, bucket)
+            found[order[edge[i] : edge[i + 1]]] = np.unpackbits(np.frombuffer(bits, np.uint8), count=edge[i + 1] - edge[i])
+    return found
+
+
+def with_equals(values: np.ndarray) -> np.ndarray:
+    """Which values of a bucket it holds more than once. Suffixes are equal if both fingerprints are."""
+    order = np.lexsort((values["second"], values["first"])) if values.dtype == SUFFIX else np.argsort(values)
+    equal = values[order[1:]] == values[order[:-1]]
+    found = np.zeros(len(values), bool)
+    found[order[1:][equal]] = True
+    found[order[:-1][equal]] = True
     return found
 
 
-def sort_buckets(strings: DataFrame, step: int, kind: type) -> DataFrame:
+def sort_buckets(strings: DataFrame, step: int, kind: np.dtype) -> DataFrame:
     """Sort one bucket of fingerprints per group; a bit for each tells whether it has an equal."""
     def repeated(bucket: pa.Table) -> pa.Table:
         parts = [np.frombuffer(s.as_py(), kind) for s in bucket["strings"]]
-        values = np.concatenate(parts)
-        order = np.argsort(values)
-        equal = values[order[1:]] == values[order[:-1]]
-        found = np.zeros(len(values), bool)
-        found[order[1:][equal]] = True
-        found[order[:-1][equal]] = True
-        own = np.split(found, np.cumsum([len(p) for p in parts])[:-1])
+        own = np.split(with_equals(np.concatenate(parts)), np.cumsum([len(p) for p in parts])[:-1])
         some = np.array([o.any() for o in own])
         bits = [np.packbits(o).tobytes() for o in own if o.any()]
         return pa.table({
@@ -163,7 +181,7 @@ def remove_repeated_strings(
     Texts are taken as UTF-8; strings lie within one text but may repeat in the same one and overlap.
     They are judged on the input: all their places are cleared, the first too.
 
-    Returns one row for each row of ``documents`` (doc_id, text; of other columns, only those in ``carry`` come
+    Returns one row for each row of ``documents`` (doc_id, a whole number, and text; of other columns, only those in ``carry`` come
     along, in a struct named ``carried``): doc_id; n_bytes; kept, the remaining bytes; spans, the removed runs as (start, length) in order. A repeated
     string may begin or end inside a character; the rest of that character stays in ``kept`` unless
     ``whole_characters`` is asked for. A null text is empty. Repeated rows are copies of each other. An empty table gives an empty table.
@@ -221,17 +239,19 @@ def remove_repeated_strings(
 
     def rank_cover(left: pa.Table, right: pa.Table) -> pa.Table:
         *_, block = open_block(left, right)
-        return sent(number(left), block.cover_hashes(), cover_buckets, np.uint32)
+        hashes = block.cover_hashes()
+        return sent(number(left), hashes, hashes.astype(np.uint32), cover_buckets)
 
     def send_suffixes(left: pa.Table, right: pa.Table) -> pa.Table:
         *_, block = open_block(left, right)
         shared = returned(right, COVER, block.cover_hashes(), cover_buckets)
-        return sent(number(left), block.hashes(block.open_positions(shared)), buckets, np.uint64)
+        suffixes = block.suffixes(block.open_positions(shared))
+        return sent(number(left), suffixes["first"], suffixes, buckets)
 
     def clear(left: pa.Table, right: pa.Table) -> pa.Table:
         left, rows, single, block = open_block(left, right)
         starts = block.open_positions(returned(right, COVER, block.cover_hashes(), cover_buckets))
-        again = returned(right, REPEATED, block.hashes(starts), buckets)
+        again = returned(right, REPEATED, block.suffixes(starts)["first"], buckets)
         spans: list[list[tuple[int, int]]] = [[]] * len(left)
         first = text = 0
         for (offsets, data), at in zip(block.slices, starts):
@@ -263,8 +283,8 @@ def remove_repeated_strings(
         })
 
     strings = "bucket int, block long, strings binary"
-    shared = sort_buckets(texts.cogroup(with_answers()).applyInArrow(rank_cover, strings), COVER, np.uint32)
-    again = sort_buckets(texts.cogroup(with_answers(shared)).applyInArrow(send_suffixes, strings), REPEATED, np.uint64)
+    shared = sort_buckets(texts.cogroup(with_answers()).applyInArrow(rank_cover, strings), COVER, np.dtype(np.uint32))
+    again = sort_buckets(texts.cogroup(with_answers(shared)).applyInArrow(send_suffixes, strings), REPEATED, SUFFIX)
     schema = "doc_id long, text_hash long, n_bytes long, kept binary, spans array<struct<start:bigint,length:bigint>>"
     schema += "".join(f", {c} {named.schema[c].dataType.simpleString()}" for c in along)
     return texts.cogroup(with_answers(shared, again)).applyInArrow(clear, schema).drop("text_hash")

@@ -3,6 +3,8 @@
 import random
 from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from llm.plain import ODD_TEXTS, documents
 
@@ -50,6 +52,15 @@ def test_removed_bytes_match_a_plain_search(spark, monkeypatch, block, bucket):
     assert collected(got) == plainly(texts, 50)
 
 
+def test_strings_with_one_equal_fingerprint_are_told_apart():
+    """A first fingerprint of three values only: the second one has to tell the strings apart."""
+    block = substring_dedup.TextBlock(pa.array(["abcd" * 20 + "x", "y" + "abcd" * 20, "z" * 60]), 50)
+    suffixes = block.suffixes([np.arange(len(data) - 49) for _, data in block.slices])
+    strings = [bytes(data[k : k + 50]) for _, data in block.slices for k in range(len(data) - 49)]
+    suffixes["first"] %= np.uint64(3)
+    assert substring_dedup.with_equals(suffixes).tolist() == [strings.count(s) > 1 for s in strings]
+
+
 def test_whole_characters_and_empty_table(spark):
     # The shared string begins inside the first character: é and è differ in their second byte only.
     texts = ["1é" + "x" * 60, "2ĩ" + "x" * 60]
