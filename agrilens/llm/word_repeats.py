@@ -24,7 +24,7 @@ from agrilens.config import materialize
 from agrilens.llm.byte_text import BASE, INVERSE, mix, powers, span_hashes, text_slices, word_spans
 
 #: Text that a task takes at a time, and fingerprints that a bucket is meant to hold. Both grow with neither data nor cluster.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 BUCKET_SIZE = 16 << 20
 
 FIRST, ANCHORED, EARLIER = 0, 1, 2
