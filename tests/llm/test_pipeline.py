@@ -1,5 +1,7 @@
 """The corpus pipeline on a small folder: each stage's decisions take effect."""
 
+import random
+
 import corpus_pipeline
 from llm.plain import ODD_TEXTS
 
@@ -35,3 +37,21 @@ def test_odd_documents_pass_every_stage(spark, small_dir):
         else:
             packed = stage(spark, documents.where("doc_id is not null"), small_dir)
             assert packed.select("doc_id").distinct().count() == len(rows) - 2
+
+
+def test_no_passage_of_fifty_words_is_left_in_two_documents(spark, small_dir):
+    """Made-up texts: some quote a passage, others only share their words."""
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(3, 7))) for _ in range(400)]
+    passages = [rng.choices(words, k=k) for k in (51, 60, 120)]
+    texts = [rng.choices(words, k=rng.randint(20, 200)) for _ in range(60)]
+    quoting = [[*t, *passages[i % 3], *t[:7]] for i, t in enumerate(texts[:30])]
+    rows = [(i, " ".join(t)) for i, t in enumerate(quoting + texts[30:])]
+    kept = corpus_pipeline.drop_repeated_strings(spark, spark.createDataFrame(rows, "doc_id long, text string"), small_dir)
+    after = {r.doc_id: r.text.split() for r in kept.collect()}
+    seen = {}
+    for i, text in after.items():
+        for k in range(len(text) - 49):
+            assert seen.setdefault(tuple(text[k : k + 50]), i) == i
+    assert all(after[i] == text.split() for i, text in rows[30:])
+    assert all(len(after[i]) < len(text.split()) - 40 for i, text in rows[:30])
