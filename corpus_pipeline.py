@@ -18,6 +18,8 @@ from agrilens.config import materialize
 from agrilens.llm import jobs, line_dedup, ngram_join, packing, quality_classifier, substring_dedup
 
 MIN_QUALITY = 0.5
+#: Passages that count as repeated: fifty words of four letters and a space.
+PASSAGE_BYTES = 50 * 5
 
 
 def others(documents: DataFrame) -> list[str]:
@@ -56,7 +58,7 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, source_dir:
 
 def drop_repeated_strings(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
     """Cut out long passages that stand in other places too."""
-    cleared = substring_dedup.remove_repeated_strings(documents, whole_characters=True, carry=others(documents))
+    cleared = substring_dedup.remove_repeated_strings(documents, PASSAGE_BYTES, whole_characters=True, carry=others(documents))
     return with_texts(cleared, F.col("kept").cast("string"), documents.columns)
 
 
