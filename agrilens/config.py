@@ -105,6 +105,15 @@ def hold(df: DataFrame) -> DataFrame:
     return cached
 
 
+def _remove_on_release(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made, on ``release``."""
+    def remove() -> None:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+    _to_release.get().append(remove)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet to a new folder under the work root and read it back.
 
@@ -117,13 +126,24 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = fresh_folder(spark, label)
     df.write.parquet(path)
+    _remove_on_release(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
 
-    def remove() -> None:
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
-    _to_release.get().append(remove)
-    return spark.read.schema(df.schema).parquet(path)
+def materialize_sorted(df: DataFrame, label: str, keys: list[str]) -> DataFrame:
+    """As ``materialize``, but dealt into buckets by ``keys`` and sorted by them.
+
+    Joins and groupings on the keys take the copy as it lies and don't shuffle it again. The
+    session's catalog knows the copy under a name of its own until ``release``.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, label)
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).format("parquet").saveAsTable(name)
+    _remove_on_release(spark, path)
+    _to_release.get().append(lambda: spark.sql(f"DROP TABLE IF EXISTS {name}"))
+    return spark.table(name)
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
