@@ -1,9 +1,11 @@
 """Drop lines that many documents share, with levelled sorted runs of line hashes.
 
 Every batch of documents becomes one run: a sorted table with one row for each line key, holding
-in how many documents the key was found and the largest document id. When ``fanout`` runs have
+in how many documents the key was found and the largest document id. Batches come from the largest ids
+down. A key that a run already lists as shared by enough documents has its keeper and needs no more counting, so a new batch is
+anti-joined with the runs before it is stored. When ``fanout`` runs have
 gathered on a level they are merged into one run of the next level, so a new batch costs its own
-size plus a logarithmic share of merging, never a pass over all earlier batches. Documents are then
+size plus a logarithmic share of merging. Runs lie in buckets of hashes, sorted, and are never shuffled again. Documents are then
 filtered by joining their lines to the merged runs: lines that the runs don't list as repeated, and
 those in their keeping document, stay.
 
@@ -19,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agrilens.config import materialize
+from agrilens.config import materialize_sorted
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BLANKS = " \t\n\x0b\f\r"
@@ -43,11 +45,16 @@ def hashed(key: str) -> list[Column]:
 
 
 class LineRuns:
-    """Sorted runs of line hashes on levels, kept as tables in the session's shared work folder."""
+    """Sorted runs of line hashes on levels, kept as tables in the session's shared work folder.
 
-    def __init__(self, min_chars: int = 40, fanout: int = 2):
+    With ``settled_at``, keys that a run lists with that many documents are left out of later batches, which
+    must then have smaller document ids.
+    """
+
+    def __init__(self, min_chars: int = 40, fanout: int = 2, settled_at: int | None = None):
         self.min_chars = min_chars
         self.fanout = fanout
+        self.settled_at = settled_at
         self.levels: list[list[DataFrame]] = []
 
     def add(self, documents: DataFrame) -> None:
@@ -59,20 +66,29 @@ class LineRuns:
             .groupBy(*HASHES)
             .agg(F.count(F.lit(1)).alias("n_documents"), F.max("doc_id").alias("keeper"))
         )
+        for earlier in [run for level in self.levels for run in level] if self.settled_at else []:
+            run = run.join(earlier.filter(F.col("n_documents") >= self.settled_at), HASHES, "left_anti")
         self._store(run, 0)
 
     def _store(self, run: DataFrame, level: int) -> None:
         if len(self.levels) <= level:
             self.levels.append([])
-        self.levels[level].append(materialize(run.sortWithinPartitions(*HASHES), "line-run"))
+        self.levels[level].append(materialize_sorted(run, "line-run", HASHES))
         if len(self.levels[level]) == self.fanout:
             full, self.levels[level] = self.levels[level], []
             self._store(self._merged(full), level + 1)
 
     @staticmethod
     def _merged(runs: list[DataFrame]) -> DataFrame:
-        both = reduce(DataFrame.unionByName, runs)
-        return both.groupBy(*HASHES).agg(F.sum("n_documents").alias("n_documents"), F.max("keeper").alias("keeper"))
+        """One run from several, by merge joins: they are sorted and lie in the same buckets."""
+        def merge(one: DataFrame, other: DataFrame) -> DataFrame:
+            more = other.select(*HASHES, F.col("n_documents").alias("more"), F.col("keeper").alias("later"))
+            count = F.coalesce("n_documents", F.lit(0)) + F.coalesce("more", F.lit(0))
+            return one.join(more, HASHES, "full").select(
+                *HASHES, count.alias("n_documents"), F.greatest("keeper", "later").alias("keeper")
+            )
+
+        return reduce(merge, runs)
 
     def repeated(self, min_documents: int) -> DataFrame:
         """Hashes of the keys found in at least ``min_documents`` documents, with the one that keeps them."""
@@ -100,8 +116,8 @@ def drop_shared_lines(
     documents = documents.select("doc_id", "text", *(F.struct(*(F.col(c) for c in carry)).alias(c) for c in along))
     cuts = documents.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)], 1000)).first()[0]
     cuts = sorted(set(cuts or []))
-    runs = LineRuns(min_chars)
-    for low, high in zip([None, *cuts], [*cuts, None]):
+    runs = LineRuns(min_chars, settled_at=min_documents)
+    for low, high in reversed([*zip([None, *cuts], [*cuts, None])]):
         batch = documents.filter(F.col("doc_id").isNotNull())
         batch = batch if low is None else batch.filter(F.col("doc_id") > low)
         runs.add(batch if high is None else batch.filter(F.col("doc_id") <= high))

@@ -51,6 +51,18 @@ def test_runs_merge_on_levels(spark):
     assert runs.repeated(5).count() == 2
 
 
+def test_settled_keys_stay_out_of_later_runs(spark):
+    runs = LineRuns(min_chars=1, fanout=3, settled_at=2)
+    runs.add(documents(spark, ["a\nb", "a", "c"], 10))
+    runs.add(documents(spark, ["a\nb\nd", "a"], 5))
+    first, second = runs.levels[0]
+    assert (first.count(), second.count()) == (3, 2)
+    assert {r.keeper for r in runs.repeated(2).collect()} == {11, 10}
+    # Counting up a stored run takes its buckets as they lie.
+    plan = first.groupBy("hash_a", "hash_b").sum("n_documents")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
 def test_no_python_in_the_plan(spark):
     plan = drop_shared_lines(documents(spark, ["a"]))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan
