@@ -11,10 +11,10 @@ from agrilens.llm import filter_audit
 NAMES = ("kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost")
 
 
-def failed_filters(text, copied):
+def failed_filters(text, copied, min_words):
     words = WORD.findall(text)
     tests = {
-        "A": len(words) < 5,
+        "A": len(words) < min_words,
         "B": 100 * len(set(words)) < 50 * len(words),
         "C": 100 * sum("A" <= c <= "Z" for c in text) > 3 * len(text),
         "D": any(c in "#$%&*|" for c in text),
@@ -23,12 +23,12 @@ def failed_filters(text, copied):
     return {name for name, fails in tests.items() if fails}
 
 
-def plainly(rows, labels):
+def plainly(rows, labels, min_words=5):
     """rows: (doc_id, text, part); labels: doc_id to (quality, toxic)."""
     first, out = {}, Counter()
     for i, text, _ in rows:
         first[text or ""] = min(i, first.get(text or "", i))
-    kinds = [(part or "", failed_filters(text or "", first[text or ""] < i), labels.get(i, (0, 0))) for i, text, part in rows]
+    kinds = [(part or "", failed_filters(text or "", first[text or ""] < i, min_words), labels.get(i, (0, 0))) for i, text, part in rows]
     shares = Counter()
     for order in map("".join, permutations("ABCDE")):
         for part, failed, marks in kinds:
