@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from agrilens.config import fresh_folder, hold, small_side
 from agrilens.constants import PANEL_COLUMNS
-from agrilens.operators import clustering, ingest
+from agrilens.operators import clustering, ingest, stability
 from agrilens.operators import features as feat
 from agrilens.operators.provenance import TRACED_SCHEMA, merge_traced, traced_panel
 from agrilens.sources import payloads as landed
@@ -232,6 +232,11 @@ def segment_entities_job(spark: SparkSession, source_dir: str, k=4, n_init: int
     return full_refresh(spark, source_dir, fresh_folder(spark, "segments"), k=k, n_init=n_init)
 
 
+def segment_stability_job(spark: SparkSession, source_dir: str, resamples: int = 50) -> DataFrame:
+    """Refresh the stored segments, then show how firmly each entity belongs to its own."""
+    return stability.segment_stability(full_refresh(spark, source_dir, fresh_folder(spark, "stability")), resamples)
+
+
 def full_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh into a fresh folder; returns the stored segments."""
     return full_refresh(spark, source_dir, fresh_folder(spark, "full-refresh"))
