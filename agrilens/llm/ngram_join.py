@@ -24,7 +24,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agrilens.config import materialize
@@ -255,20 +255,45 @@ def summarised(documents: DataFrame, words: int, percent: int) -> DataFrame:
     return materialize(documents.select("doc_id", "text").mapInArrow(summarise, schema), "ngram-sets")
 
 
+def tie_by_signature(sets: DataFrame) -> DataFrame:
+    """Links (a, b) that tie together all documents of ``sets`` (doc_id, signatures) with a signature in common.
+
+    Signatures are sorted over the cluster, so one that very many documents have spreads over several tasks.
+    Each task ties its documents to the first of them. A signature that may go on in the next task is a node of its own
+    that holds the tasks' parts together. Should its number be a document's too, a block is larger than need be.
+    """
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, leader = None, None
+        for batch in batches:
+            signatures, ids = (c.to_numpy() for c in batch.columns)
+            if not len(ids):
+                continue
+            begins = np.concatenate([[signatures[0] != last], signatures[1:] != signatures[:-1]])
+            run = np.maximum.accumulate(np.where(begins, np.arange(len(ids)), -1))
+            leaders = np.where(run < 0, leader, ids[run]) if leader is not None else ids[run]
+            tied = leaders != ids
+            a, b = [ids[tied]], [leaders[tied]]
+            if last is None:
+                a.append(ids[:1])
+                b.append(signatures[:1])
+            last, leader = signatures[-1], leaders[-1]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+        if last is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([leader], pa.int64()), pa.array([last], pa.int64())], ["a", "b"])
+
+    held = sets.select(F.explode("signatures").alias("signature"), "doc_id")
+    in_order = held.repartitionByRange("signature", "doc_id").sortWithinPartitions("signature", "doc_id")
+    return in_order.mapInArrow(tie, "a long, b long").distinct()
+
+
 def _members(sets: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One document of each set that shares a part with another: those of blocks that fit a task, and the rest.
 
     Rows are (component, doc_id, pieces); a block is multiplied in so many pieces.
     """
     # Documents that share a part in one slice were tied where they were read; here the slices meet.
-    met = (
-        sets.select("doc_id", F.explode("signatures").alias("signature"))
-        .withColumn("least", F.min("doc_id").over(Window.partitionBy("signature")))
-        .filter(F.col("least") != F.col("doc_id"))
-        .select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
-        .distinct()
-    )
-    blocks = connected_components(met.unionByName(sets.select(F.col("doc_id").alias("a"), F.explode("near").alias("b"))))
+    near = sets.select(F.col("doc_id").alias("a"), F.explode("near").alias("b"))
+    blocks = connected_components(tie_by_signature(sets).unionByName(near))
     blocks = blocks.unionByName(blocks.select(F.col("component").alias("node"), "component").distinct())
     members = (
         sets.select(F.col("doc_id").alias("node"), "set_key", "n_shingles").join(blocks, "node")

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agrilens.config import materialize
@@ -161,19 +161,31 @@ def _joined_blocks(ordered: DataFrame, places: list[str], size: int, min_cosine:
         *(F.col(c).alias(f"other_{c}") for c in boxes.columns),
         F.explode(F.sequence(cell("p0_low"), cell("p0_high"))).alias("cell"),
     )
-    gaps = [
-        F.greatest(F.lit(0.0), F.col(f"{c}_low") - F.col(f"other_{c}_high"), F.col(f"other_{c}_low") - F.col(f"{c}_high"))
-        for c in places
-    ]
+
+    def near(low: str, high: str, other_low: str, other_high: str) -> Column:
+        """Whether two boxes lie within epsilon of each other; each name stands for a column per direction."""
+        gaps = [
+            F.greatest(F.lit(0.0), F.col(low.format(c)) - F.col(other_high.format(c)), F.col(other_low.format(c)) - F.col(high.format(c)))
+            for c in places
+        ]
+        return F.sqrt(sum((g * g for g in gaps), F.lit(0.0))) <= epsilon + SLACK
+
+    bounds = [f"{c}_{end}" for c in places for end in ("low", "high")]
     pairs = (
         some.join(other, "cell").filter(F.col("block") <= F.col("other_block"))
-        .filter(F.sqrt(sum((g * g for g in gaps), F.lit(0.0))) <= epsilon + SLACK)
-        .select("block", "other_block").distinct()
+        .filter(near("{}_low", "{}_high", "other_{}_low", "other_{}_high"))
+        .drop("cell").distinct()
+    )
+    # Of each block, only the vectors within epsilon of the other one's box go to their meeting.
+    own = F.struct(F.col("block").alias("side"), *(F.col(f"other_{b}").alias(b) for b in bounds))
+    others = F.struct(F.col("other_block").alias("side"), *bounds)
+    sides = pairs.select("block", "other_block", F.explode(F.array_distinct(F.array(own, others))).alias("to")).select(
+        "block", "other_block", "to.*"
     )
-    sides = pairs.select(
-        "block", "other_block", F.explode(F.array_distinct(F.array("block", "other_block"))).alias("side")
+    rows = (
+        sides.join(ordered.withColumnRenamed("block", "side"), "side").filter(near("{}", "{}", "{}_low", "{}_high"))
+        .select("block", "other_block", "side", *(c for c in ordered.columns if c != "block"))
     )
-    rows = sides.join(ordered.withColumnRenamed("block", "side"), "side")
 
     def join(group: pa.Table) -> pa.Table:
         right_side = group["other_block"][0].as_py()
@@ -188,7 +200,7 @@ def _joined_blocks(ordered: DataFrame, places: list[str], size: int, min_cosine:
         cut = 0 if same else int((~of_right).sum())
         counts, groups = np.zeros(len(ids), np.int64), Groups(len(ids))
         left, right = (p, p) if same else (p[:cut], p[cut:])
-        for a, b, c, d in join_intervals(left, right, epsilon, same, 0, cut):
+        for a, b, c, d in join_intervals(left, right, epsilon, same, 0, cut) if len(left) and len(right) else ():
             near = u[a:b] @ u[c:d].T >= min_cosine
             if same and a == c:
                 np.fill_diagonal(near, False)

@@ -38,6 +38,24 @@ def test_empty_table(spark):
     assert ngram_join.similar_documents(documents(spark, [])).count() == 0
 
 
+def test_common_signatures_spread_over_tasks(spark):
+    rows = [(i, [1, i % 3 + 10] if i < 3000 else [i + 100_000]) for i in range(4000)] + [(-5, [12, 10**12]), (7000, [10**12]), (7001, [])]
+    table = spark.createDataFrame(rows, "doc_id long, signatures array<long>")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        links = [tuple(r) for r in ngram_join.tie_by_signature(table).collect()]
+    finally:
+        spark.conf.set(coalesce, before)
+    ids = {i for i, _ in rows}
+    found = groups(ids | {n for link in links for n in link}, links)
+    together = {found[i] for i in [*range(3000), -5, 7000]}
+    alone = [found[i] for i in [*range(3000, 4000), 7001]]
+    assert len(together) == 1 and len(set(alone)) == len(alone) and not together & set(alone)
+    assert max(Counter(b for _, b in links).values()) < 3000
+
+
 def test_parts_outnumber_differences():
     for percent in (80, 85):
         largest, differing = ngram_join.size_classes(percent)
