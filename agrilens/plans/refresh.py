@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from agrilens.config import fresh_folder, hold, small_side
 from agrilens.constants import PANEL_COLUMNS
-from agrilens.operators import clustering, ingest, stability
+from agrilens.operators import clustering, ingest, renames, stability
 from agrilens.operators import features as feat
 from agrilens.operators.provenance import TRACED_SCHEMA, merge_traced, traced_panel
 from agrilens.sources import payloads as landed
@@ -210,6 +210,13 @@ def build_panel_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_and_store_panel(spark, source_dir, fresh_folder(spark, "panel")).select(*PANEL_COLUMNS)
 
 
+def continuous_panel_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the panel, then give each entity's series under its latest name."""
+    out = fresh_folder(spark, "continuous")
+    build_and_store_panel(spark, source_dir, out)
+    return renames.continuous_panel(store.read_table(spark, paths(out)["panel"], TRACED_SCHEMA))
+
+
 def build_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the panel, then compute and store the features from it."""
     out = fresh_folder(spark, "features")
