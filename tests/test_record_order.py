@@ -85,3 +85,33 @@ def test_order_key_is_exact_for_large_positions(spark):
     keys = [r["k"] for r in df.select(ingest.record_order(F.col("f"), F.col("pos")).alias("k")).orderBy("f").collect()]
     assert keys[0] < keys[1]
     assert str(df.select(ingest.record_order(F.col("f"), F.col("pos"))).schema[0].dataType) == "DecimalType(38,0)"
+
+
+def _steps(df):
+    """The first word of each step of a query's plan."""
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    return [line.split("(")[0].strip(" +-:").split(" ")[0] for line in plan.splitlines()]
+
+
+def test_records_are_not_shuffled_to_meet_many_files(spark, archive):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        files = ingest.numbered_files(ingest.valid_files(archive), max_rows=1)
+        plan = _steps(ingest.decode_records(archive, files, ordered=True))
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_cells_are_dealt_once_for_conflicts(spark, archive):
+    files = ingest.numbered_files(ingest.valid_files(archive))
+    found = ingest.conflicting_cells(ingest.decode_records(archive, files, ordered=True), files)
+    shuffles = [s for s in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning(" in s]
+    # the list of files is made by a shuffle of its own
+    assert len([s for s in shuffles if "hashpartitioning(file#" not in s]) == 1
+    rows = [(r["year"], r["kept"], r["kept_file"], r["distinct_values"], r["deliveries"]) for r in found.collect()]
+    assert sorted(rows) == [
+        (2020, 50.0, "landed/2025-03-01/soy/a1.json", 2, 1), (2020, 100.0, "landed/2025-01-01/soy/a10.json", 2, 1),
+        (2021, 7.0, "landed/2025-01-01/soy/a9.json", 2, 2),
+    ]
