@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from agrilens.constants import RAW_KEYS
-from agrilens.operators import ingest
+from agrilens.operators import features, ingest, provenance
 from agrilens.sources.tables import ARCHIVE_SCHEMA
 
 CODES = [("6101", "planted_area"), ("6102", "harvested_area"), ("6103", "quantity"),
@@ -107,11 +107,39 @@ def test_records_are_not_shuffled_to_meet_many_files(spark, archive):
 def test_cells_are_dealt_once_for_conflicts(spark, archive):
     files = ingest.numbered_files(ingest.valid_files(archive))
     found = ingest.conflicting_cells(ingest.decode_records(archive, files, ordered=True), files)
-    shuffles = [s for s in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning(" in s]
-    # the list of files is made by a shuffle of its own
-    assert len([s for s in shuffles if "hashpartitioning(file#" not in s]) == 1
+    assert len(_shuffles(found)) == 1
     rows = [(r["year"], r["kept"], r["kept_file"], r["distinct_values"], r["deliveries"]) for r in found.collect()]
     assert sorted(rows) == [
         (2020, 50.0, "landed/2025-03-01/soy/a1.json", 2, 1), (2020, 100.0, "landed/2025-01-01/soy/a10.json", 2, 1),
         (2021, 7.0, "landed/2025-01-01/soy/a9.json", 2, 2),
     ]
+
+
+def _shuffles(df):
+    """The shuffles of a query that hasn't run yet, without the one that makes the list of files."""
+    plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    return [s for s in plan if "Exchange hashpartitioning(" in s and "hashpartitioning(file#" not in s]
+
+
+def test_cells_are_dealt_once_for_delivery_impact(archive):
+    impact = ingest.delivery_impact(ingest.decode_records(archive, ordered=True), CODES)
+    # by panel row, then the counts of each delivery and product
+    assert len(_shuffles(impact)) == 2
+    assert {(r["delivery"], r["cells"], r["added"], r["revised"]) for r in impact.collect()} == {
+        ("2025-01-01", 2, 2, 0), ("2025-03-01", 3, 2, 1)
+    }
+
+
+def test_panel_is_not_kept_to_find_paths(archive, monkeypatch):
+    kept, hold = [], provenance.hold
+    monkeypatch.setattr(provenance, "hold", lambda df: kept.append(df.columns) or hold(df))
+    rows = {r["year"]: r for r in provenance.traced_panel(archive, CODES).collect()}
+    assert tuple(rows[2021]["quantity_from"]) == ("landed/2025-01-01/soy/a9.json", 2)
+    assert rows[2020]["yield_rate_from"] is None
+    assert not any("quantity" in columns for columns in kept)
+
+
+def test_series_are_dealt_before_their_medians(archive):
+    plan = features.build_features(ingest.pivot_cells(ingest.decode_records(archive, ordered=True), CODES))
+    above, _, below = plan._jdf.queryExecution().executedPlan().toString().partition("Exchange hashpartitioning(entity_id")
+    assert "ObjectHashAggregate" in above and "ObjectHashAggregate" not in below
