@@ -10,7 +10,10 @@ above the threshold:
    Documents that share such a part form a block; all others are below the bound. This stays true
    if some n-grams are left out of all sets, so the most common ones are: a phrase that very many
    documents quote would tie them all into one block.
-3. In a block, one row of the product is accumulated at a time over the n-grams' document lists, and
+3. In a large corpus, single n-grams that texts have in common by chance still tie many documents into
+   one block. Large blocks are dealt again by the rarest n-grams of each set: if two sets are similar, they
+   share one of those. Texts that are alike by chance only share none.
+4. In a block, one row of the product is accumulated at a time over the n-grams' document lists, and
    pairs below the size-derived overlap are discarded. Rows that can't tie further documents
    together are skipped, so a group of near copies costs little more than its size.
 
@@ -33,8 +36,6 @@ from agrilens.llm.components import Groups, connected_components
 
 #: A block holds about so many n-grams; larger ones are multiplied in pieces.
 BLOCK_NGRAMS = 1_000_000
-#: How often large blocks are dealt again, each time without the n-grams that are common in them.
-FINER_ROUNDS = 3
 STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Bits of the filter that keeps texts of lone documents from being shuffled. It has a fixed size: with very
 #: many members it lets more of them through.
@@ -206,14 +207,10 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
         sets.filter("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first_id")), "ngram-classes"
     )
     members, large = _members(sets, classes)
-    for _ in range(FINER_ROUNDS):
-        # What is common in a large block may be rare elsewhere. Without it, the block falls apart.
-        if large.isEmpty():
-            break
+    if not large.isEmpty():
         texts = materialize(_probable_members(documents, large).join(large.select("doc_id"), "doc_id", "left_semi"), "large-blocks")
-        finer, large = _members(summarised(texts, words, percent), classes)
-        members = members.unionByName(finer)
-    members = members.unionByName(large)
+        finer, large = _members(rarest_shared(texts, words, percent), classes)
+        members = members.unionByName(finer).unionByName(large)
 
     # A block of several pieces is multiplied piece by piece: each pair of pieces meets in one task.
     own = F.pmod(F.xxhash64("doc_id"), F.col("pieces")).cast("int")
@@ -255,6 +252,47 @@ def summarised(documents: DataFrame, words: int, percent: int) -> DataFrame:
     return materialize(documents.select("doc_id", "text").mapInArrow(summarise, schema), "ngram-sets")
 
 
+def rarest_shared(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """Each document's set in short, with n-grams as signatures of which similar sets share at least one; written once.
+
+    Similar sets have at least ``percent`` % of either in common. So with all n-grams in one order, the first common one is
+    among the first 100 - ``percent`` % of both sets, and one more. Rare n-grams come first in that order, and
+    those that no other document has needn't be listed. Documents without any others have no row.
+    """
+    def head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, offsets, data in text_slices(batch.column(1)):
+                sets = [*ngram_sets(data, offsets, words)]
+                sizes, keys = _sizes_and_keys(sets)
+                ids = batch.column(0).slice(first, len(sets))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array(keys.view(np.int64))], ["doc_id", "n_shingles", "set_key"])
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, offsets, data in text_slices(batch.column(0)):
+                sets = [*ngram_sets(data, offsets, words)]
+                sizes, keys = _sizes_and_keys(sets)
+                grams = np.concatenate([np.zeros(0, np.uint64), *sets])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(keys, sizes).view(np.int64)), pa.array(grams.view(np.int64))], ["set_key", "ngram"]
+                )
+
+    heads = documents.select("doc_id", "text").mapInArrow(head, "doc_id long, n_shingles long, set_key long")
+    ngrams = documents.select("text").mapInArrow(spell, "set_key long, ngram long")
+    held = ngrams.groupBy("ngram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = ngrams.join(held, "ngram").groupBy("set_key").agg(F.array_sort(F.collect_set(F.struct("n", "ngram"))).alias("shared"))
+    least = F.ceil(F.col("n_shingles") * percent / 100)
+    alone = F.col("n_shingles") - F.size("shared")
+    first = F.greatest(F.lit(0), F.col("n_shingles") - least + 1 - alone).cast("int")
+    return materialize(
+        heads.join(shared, "set_key").select(
+            "doc_id", "n_shingles", "set_key", F.slice("shared", F.lit(1), first)["ngram"].alias("signatures"),
+            F.array().cast("array<long>").alias("near"),
+        ),
+        "ngram-sets",
+    )
+
+
 def tie_by_signature(sets: DataFrame) -> DataFrame:
     """Links (a, b) that tie together all documents of ``sets`` (doc_id, signatures) with a signature in common.
 
@@ -328,14 +366,19 @@ def _probable_members(documents: DataFrame, members: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text", place.alias("place")).mapInArrow(pick, "doc_id long, text string")
 
 
+def _sizes_and_keys(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Number of n-grams and fingerprint of each set."""
+    keys = [int(mix(np.array([mix(s).sum(dtype=np.uint64)]))[0]) for s in sets]
+    return np.array([len(s) for s in sets], np.int64), np.array(keys, np.uint64)
+
+
 def _summaries(ids: pa.Array, sets: list[np.ndarray], percent: int, common: CommonNgrams) -> pa.RecordBatch:
     """Size, fingerprint and part signatures of each set of a slice.
 
     A signature that an earlier document of the slice has too isn't repeated: ``near`` names that
     document instead. So a part common to very many documents leaves a slice once.
     """
-    sizes = np.array([len(s) for s in sets])
-    keys = np.array([int(mix(np.array([mix(s).sum(dtype=np.uint64)]))[0]) for s in sets], np.uint64)
+    sizes, keys = _sizes_and_keys(sets)
     fresh = np.zeros(len(sets), bool)
     fresh[np.unique(keys, return_index=True)[1]] = True
     fresh &= sizes > 0

@@ -63,3 +63,14 @@ def test_parts_outnumber_differences():
             top = size * 100 // percent
             most = (size + top) * (100 - percent) // (100 + percent)
             assert differing[int((largest < size).sum())] >= most
+
+
+def test_chance_phrases_do_not_tie_large_blocks(spark):
+    # Made-up texts: each shares a phrase of six words with the next one, and every tenth has a near copy.
+    own = [[f"w{i}x{k}" for k in range(60)] for i in range(300)]
+    texts = [" ".join(own[i] + own[(i + 1) % 300][:6]) for i in range(300)]
+    texts += [texts[i] + " more" for i in range(0, 300, 10)]
+    sets = ngram_join.rarest_shared(documents(spark, texts), 5, 80).collect()
+    tied = {r["doc_id"]: set(r["signatures"]) for r in sets if r["signatures"]}
+    assert set(tied) == {*range(0, 300, 10), *range(300, 330)}
+    assert all(tied[i * 10] & tied[300 + i] for i in range(30))
