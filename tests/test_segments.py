@@ -6,6 +6,7 @@ import datetime
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from agrilens.config import hold, materialize, release, temporary_tables
@@ -81,6 +82,29 @@ def test_answers_from_stored_tables(spark, monkeypatch):
     assert spark.read.parquet(f"{out}/answers/ranking/data-*").where("request_id = 6").count() == 2
 
 
+def test_requests_for_the_same_share_one_stored_answer(spark, monkeypatch):
+    at = datetime.datetime(2026, 2, 1)
+    # Made-up requests: three ways to ask for one series, two for one ranking, and one for nothing that exists.
+    asked = [
+        ("/series", {}), ("/series", {"year": "2020"}), ("/series", {"metric": "quantity"}), ("/series", {"product": "corn"}),
+        ("/ranking", {"product": "soy", "year": "2020"}), ("/ranking", {"product": "SOY ", "year": "2020", "metric": "quantity"}),
+        ("/metadata", {}), ("/metadata", {"product": "soy"}), ("/series", {"product": "rice"}),
+    ]
+    received = spark.createDataFrame([(i, at, at, route, params) for i, (route, params) in enumerate(asked)], tables.REQUEST_SCHEMA)
+    out = tempfile.mkdtemp(prefix="service-")
+    monkeypatch.setattr(tables, "read_requests", lambda *_: received)
+    store.write_table(_panel(spark), refresh.paths(out)["panel"])
+    store.write_table(_segments(spark), refresh.paths(out)["segments"])
+    got = {r["request_id"]: r["items"] for r in service.answer_from_store(spark, "unused", out).collect()}
+    assert got == {0: 4, 1: 4, 2: 4, 3: 1, 4: 2, 5: 2, 6: 1, 7: 1, 8: 0}
+    assert spark.read.parquet(f"{out}/answers/series/data-*").count() == 4 + 1
+    for request_id in range(8):
+        assert [r["request_id"] for r in service.answer_to(spark, out, request_id).collect()] == [request_id] * got[request_id]
+    assert {r["entity_name"]: r["position"] for r in service.answer_to(spark, out, 5).collect()} == {"Beta": 1, "Alpha": 2}
+    with pytest.raises(segments.NotFound):
+        service.answer_to(spark, out, 8)
+
+
 def test_entities_go_to_the_nearest_stored_segment(spark, small_dir):
     features = jobs.features(spark, small_dir).withColumn("cluster", (F.col("entity_id") % 4).cast("int"))
     scales = segment_model.segment_scales(features)
