@@ -72,6 +72,19 @@ def test_request_stream_answers_each_request_once(spark, small_dir):
     assert sorted(map(tuple, rejected.collect())) == sorted(map(tuple, expected_rej.collect()))
 
 
+def test_equal_ranking_requests_share_stored_rows(spark):
+    """Made-up requests: three ask for the same ranking and one for something unknown."""
+    out = tempfile.mkdtemp(prefix="shared-")
+    panel = spark.createDataFrame([(2020, e, f"E{e}", "soy", *[float(e)] * 5) for e in range(4)], store.PANEL_SCHEMA)
+    params = [{"product": "soy", "year": "2020"}, {"product": " SOY", "year": "2020"}, {"product": "soy", "year": "2020", "metric": "quantity"}]
+    batch = [(i, None, None, "/ranking", p) for i, p in enumerate([*params, {"product": "rice", "year": "2020"}])]
+    stream_requests.apply_batch(spark.createDataFrame(batch, tables.REQUEST_SCHEMA), 0, out, panel, ["soy"])
+    assert spark.read.parquet(stream_requests.folders(out)["answers"]).count() == 4
+    got = sorted((r["request_id"], r["position"], r["entity_id"]) for r in stream_requests.answers(spark, out).collect())
+    assert got == [(i, n + 1, 3 - n) for i in range(3) for n in range(4)]
+    assert [(r["request_id"], r["status"]) for r in stream_requests.rejections(spark, out).collect()] == [(3, 400)]
+
+
 def test_merge_is_idempotent_and_scoped(spark, small_dir):
     out = tempfile.mkdtemp(prefix="merge-")
     refresh.build_and_store_panel(spark, small_dir, out, include_landed=False)
